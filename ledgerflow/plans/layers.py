@@ -90,3 +90,42 @@ def gold_layer(spark: SparkSession, root: str) -> DataFrame:
     run_silver_layer(spark, output)
     run_gold_layer(spark, output)
     return sort_totals(read_layers(spark, output, "gold", LEDGERS))
+
+
+# Reference SQL (DuckDB dialect) for the layers, over views named after the
+# landing tables.  The query modules build their own reference SQL on these
+# common table expressions; tests compare every query with its SQL.
+STRIP_SQL = r"regexp_replace(X, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+CLEAN_SQL = "nullif(" + STRIP_SQL + ", '')"
+NORMALIZED_SQL = "translate(" + STRIP_SQL + ", ',.', '.')"
+NUMERAL_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+AMOUNT_SQL = ("CASE WHEN regexp_full_match(" + NORMALIZED_SQL + ", " + NUMERAL_SQL + ") "
+              "THEN TRY_CAST(" + NORMALIZED_SQL + " AS DECIMAL(18,2)) END")
+
+
+def sql_of(template: str, column: str) -> str:
+    """Apply one of the column templates above to a column name."""
+    return template.replace("X", column)
+
+
+def _bronze_select(ledger: str, table: str) -> str:
+    return (f"SELECT '{ledger}' AS ledger, export_id, "
+            f"{sql_of(CLEAN_SQL, 'funding_source')} AS funding_source, "
+            f"{sql_of(CLEAN_SQL, 'item')} AS item, "
+            f"{sql_of(AMOUNT_SQL, 'amount')} AS amount FROM {table}")
+
+
+BRONZE_SQL = (_bronze_select("revenue", "revenue_lines") + " UNION ALL "
+              + _bronze_select("expense", "expense_lines"))
+SILVER_SQL = ("SELECT DISTINCT * FROM bronze "
+              "WHERE NOT (funding_source IS NULL AND item IS NULL AND amount IS NULL)")
+GOLD_SQL = ("SELECT ledger, funding_source, CAST(SUM(amount) AS DECIMAL(28,2)) AS total "
+            "FROM silver GROUP BY ledger, funding_source")
+LAYERS_CTE = f"bronze AS ({BRONZE_SQL}), silver AS ({SILVER_SQL}), gold AS ({GOLD_SQL})"
+ORDERED_GOLD_SQL = (
+    "SELECT ledger, CAST(row_number() OVER (PARTITION BY ledger ORDER BY total DESC NULLS LAST, "
+    "funding_source ASC NULLS LAST) AS INTEGER) AS position, funding_source, total FROM gold")
+
+BRONZE_LAYER_SQL = f"WITH {LAYERS_CTE} SELECT * FROM bronze"
+SILVER_LAYER_SQL = f"WITH {LAYERS_CTE} SELECT * FROM silver"
+GOLD_LAYER_SQL = f"WITH {LAYERS_CTE} {ORDERED_GOLD_SQL}"

@@ -11,7 +11,8 @@ from ledgerflow.functions.amounts import normalize_number as normalize, parse_am
 from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import sketches
 from ledgerflow.operators.cleaning import rejected_amounts
-from ledgerflow.plans.layers import silver
+from ledgerflow.plans.layers import (AMOUNT_SQL, CLEAN_SQL, LAYERS_CTE, NORMALIZED_SQL, NUMERAL_SQL,
+                                     silver, sql_of)
 from ledgerflow.sources.landing import read_all_lines
 
 
@@ -75,3 +76,28 @@ def largest_lines_per_source(spark: SparkSession, root: str, n: int = 3) -> Data
     ranked = valued.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
     return ranked.select("ledger", "funding_source", F.col("position").cast("int"),
                          "export_id", "item", "amount")
+
+
+# Reference SQL (DuckDB) for the exact queries above.
+_AMOUNT_TEXTS_SQL = ("SELECT amount AS amount_text FROM revenue_lines UNION "
+                     "SELECT amount FROM expense_lines")
+NORMALIZE_NUMBER_SQL = (
+    f"SELECT amount_text, translate(amount_text, ',.', '.') AS normalized FROM ({_AMOUNT_TEXTS_SQL})")
+PARSE_AMOUNT_SQL = (
+    f"SELECT amount_text, {sql_of(AMOUNT_SQL, 'amount_text')} AS amount FROM ({_AMOUNT_TEXTS_SQL})")
+_DOUBLE_SQL = (
+    "CASE WHEN regexp_full_match(" + sql_of(NORMALIZED_SQL, "amount_text") + ", " + NUMERAL_SQL + ") "
+    "OR regexp_full_match(lower(" + sql_of(NORMALIZED_SQL, "amount_text") + "), '[+-]?(nan|inf|infinity)') "
+    "THEN TRY_CAST(" + sql_of(NORMALIZED_SQL, "amount_text") + " AS DOUBLE) END")
+NAN_TO_NULL_SQL = (
+    f"SELECT amount_text, CASE WHEN isnan(v) THEN NULL ELSE v END AS value FROM "
+    f"(SELECT amount_text, {_DOUBLE_SQL} AS v FROM ({_AMOUNT_TEXTS_SQL}))")
+AMOUNT_REJECTS_SQL = (
+    "SELECT ledger, export_id, funding_source, item, amount AS amount_text FROM ("
+    "SELECT 'revenue' AS ledger, * FROM revenue_lines UNION ALL SELECT 'expense', * FROM expense_lines) "
+    f"WHERE {sql_of(CLEAN_SQL, 'amount')} IS NOT NULL AND {sql_of(AMOUNT_SQL, 'amount')} IS NULL")
+LARGEST_LINES_PER_SOURCE_SQL = (
+    f"WITH {LAYERS_CTE} SELECT ledger, funding_source, CAST(position AS INTEGER) AS position, export_id, "
+    "item, amount FROM (SELECT *, row_number() OVER (PARTITION BY ledger, funding_source ORDER BY "
+    "amount DESC, item ASC NULLS LAST, export_id) AS position FROM silver WHERE amount IS NOT NULL) "
+    "WHERE position <= 3")
