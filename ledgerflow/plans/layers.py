@@ -19,7 +19,7 @@ from ledgerflow.session import join, scratch_dir
 from ledgerflow.sources import hadoop
 from ledgerflow.sources.landing import read_all_lines, table_path
 from ledgerflow.sources.layers import read_layer, read_layers, write_layer
-from ledgerflow.sources.reports import write_report_csv
+from ledgerflow.sources.reports import read_report_csv, report_lines, write_report_csv
 
 
 def bronze(spark: SparkSession, root: str, ledgers=LEDGERS) -> DataFrame:
@@ -92,6 +92,36 @@ def gold_layer(spark: SparkSession, root: str) -> DataFrame:
     return sort_totals(read_layers(spark, output, "gold", LEDGERS))
 
 
+def layer_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Store the silver tables, then read them back with their types."""
+    output = scratch_dir(spark, "layer-scan")
+    run_bronze_layer(spark, root, output)
+    run_silver_layer(spark, output)
+    return read_layers(spark, output, "silver", LEDGERS)
+
+
+def _reports_into(spark: SparkSession, root: str) -> str:
+    output = scratch_dir(spark, "reports")
+    run_bronze_layer(spark, root, output)
+    run_silver_layer(spark, output)
+    run_gold_layer(spark, output)
+    return gold_folder(output)
+
+
+def report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write both gold reports and return their text lines, numbered from 1."""
+    folder = _reports_into(spark, root)
+    frames = [report_lines(spark, folder, ledger) for ledger in LEDGERS]
+    return frames[0].unionByName(frames[1])
+
+
+def report_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Write both gold reports and read them back with explicit types."""
+    folder = _reports_into(spark, root)
+    frames = [read_report_csv(spark, folder, ledger) for ledger in LEDGERS]
+    return frames[0].unionByName(frames[1])
+
+
 # Reference SQL (DuckDB dialect) for the layers, over views named after the
 # landing tables.  The query modules build their own reference SQL on these
 # common table expressions; tests compare every query with its SQL.
@@ -129,3 +159,15 @@ ORDERED_GOLD_SQL = (
 BRONZE_LAYER_SQL = f"WITH {LAYERS_CTE} SELECT * FROM bronze"
 SILVER_LAYER_SQL = f"WITH {LAYERS_CTE} SELECT * FROM silver"
 GOLD_LAYER_SQL = f"WITH {LAYERS_CTE} {ORDERED_GOLD_SQL}"
+LAYER_SCAN_SQL = SILVER_LAYER_SQL
+REPORT_SCAN_SQL = f"WITH {LAYERS_CTE} SELECT ledger, funding_source, total FROM gold"
+_REPORT_FIELD_SQL = ("CASE WHEN funding_source IS NULL THEN '' WHEN funding_source LIKE '%,%' OR "
+                     "funding_source LIKE '%\"%' THEN '\"' || replace(funding_source, '\"', '\"\"') || '\"' "
+                     "ELSE funding_source END")
+REPORT_CSV_SQL = (
+    f"WITH {LAYERS_CTE}, o AS ({ORDERED_GOLD_SQL}) "
+    "SELECT CASE ledger WHEN 'revenue' THEN 'maiores_receitas.csv' ELSE 'maiores_despesas.csv' END "
+    "AS file_name, CAST(position + 1 AS INTEGER) AS line_no, "
+    f"{_REPORT_FIELD_SQL} || ',' || coalesce(CAST(total AS VARCHAR), '') AS line FROM o "
+    "UNION ALL SELECT 'maiores_receitas.csv', 1, 'Fonte de Recursos,Total Arrecadado' "
+    "UNION ALL SELECT 'maiores_despesas.csv', 1, 'Fonte de Recursos,Total Liquidado'")
