@@ -37,16 +37,24 @@ def normalize_number(c: Column | str) -> Column:
 def parse_plain_decimal(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
     """Read text with '.' as decimal mark as an exact decimal; else NULL.
 
-    The numeral check keeps Spark's lenient string casts (Unicode digits,
-    trailing type letters) from accepting text that is not a numeral.
+    Spark reads decimals through ``java.math.BigDecimal`` after dropping
+    U+0000-U+0020 at both ends: an optional sign, digits with an optional
+    fraction, an optional exponent, rounded half up to the type's scale, and
+    NULL on anything else or on overflow.  The one way it goes beyond a plain
+    numeral is non-ASCII digits, which the ASCII test rules out; an ASCII
+    test is a length comparison, much cheaper than a regular expression.
     """
-    text = strip_controls(c)
-    return F.when(text.rlike(NUMERAL), text.try_cast(type_))
+    text = _col(c)
+    return F.when(F.length(text) == F.octet_length(text), text.try_cast(type_))
 
 
 def parse_amount(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
-    """Locale amount text to an exact two-place decimal; unreadable text is NULL."""
-    return parse_plain_decimal(normalize_number(strip_controls(c)), type_)
+    """Locale amount text to an exact two-place decimal; unreadable text is NULL.
+
+    Stripping the ends and rewriting the separators commute, and the decimal
+    read strips U+0000-U+0020 itself, so no separate strip is needed.
+    """
+    return parse_plain_decimal(normalize_number(c), type_)
 
 
 def amount_as_double(c: Column | str) -> Column:

@@ -23,8 +23,18 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_controls(c: Column | str, chars: str = CONTROL_CHARS) -> Column:
-    """Remove the given characters (U+0000-U+0020 by default) from both ends."""
-    return F.trim(_col(c), F.lit(chars))
+    """Remove the given characters (U+0000-U+0020 by default) from both ends.
+
+    Most text needs no stripping, and trimming with a character set costs far
+    more than a look at the two end characters, so the trim runs only when an
+    end character is U+0020 or below (or another character of ``chars``).
+    """
+    col = _col(c)
+    first, last = F.substring(col, 1, 1), F.substring(col, -1, 1)
+    needs = (first <= F.lit(" ")) | (last <= F.lit(" "))
+    for extra in sorted(set(chars) - set(CONTROL_CHARS)):
+        needs = needs | (first == F.lit(extra)) | (last == F.lit(extra))
+    return F.when(needs, F.trim(col, F.lit(chars))).otherwise(col)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -38,9 +38,25 @@ def read_served(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "served_totals")
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups scans in a few tasks, and all
+    the per-line work before the first shuffle (cleaning, parsing, partial
+    aggregation) would run in those tasks alone.  Such a scan is hashed on
+    all its columns into ``defaultParallelism`` partitions, which is
+    deterministic if a task is retried.  A large table already has many
+    splits and is left as it is, so at scale this adds no shuffle.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[F.col(c) for c in df.columns])
+
+
 def read_lines(spark: SparkSession, root: str, ledger: str) -> DataFrame:
     """One ledger's raw lines with a leading ``ledger`` column."""
-    lines = read_table(spark, root, spec(ledger).lines_table)
+    lines = spread(spark, read_table(spark, root, spec(ledger).lines_table))
     return lines.select(F.lit(ledger).alias("ledger"), *lines.columns)
 
 
