@@ -29,6 +29,8 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     fs = _fs(spark, folder)
+    if not fs.exists(_path(spark, folder)):
+        return []
     statuses = fs.listStatus(_path(spark, folder))
     return sorted(str(s.getPath().toString()) for s in statuses
                   if s.isFile() and s.getPath().getName().endswith(suffix))
