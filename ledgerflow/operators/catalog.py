@@ -68,3 +68,15 @@ def category_rollup(silver: DataFrame, catalog: DataFrame) -> DataFrame:
              .when(F.col("gid") == 3, 0))
     return (rolled.where(F.col("gid") != 7)
             .select("ledger", level.cast("int").alias("level"), "category", "source_code", "total"))
+
+
+def code_totals(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per ledger and catalog code: the catalog's name and category, the number of
+    source texts merged, and their total."""
+    gold = with_catalog(gold_totals(silver), catalog)
+    names = catalog.select("source_code", "name")
+    per_code = gold.groupBy("ledger", "source_code", "category").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("total").cast(TOTAL_TYPE).alias("total"))
+    return (per_code.join(names, "source_code", "left")
+            .select("ledger", "source_code", "name", "category", "spellings", "total"))

@@ -32,6 +32,16 @@ def category_rollup(spark: SparkSession, root: str) -> DataFrame:
     return cat.category_rollup(silver(spark, root), read_catalog(spark, root))
 
 
+def canonical_source_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per ledger and catalog source, with the spelling variants merged.
+
+    Gold totals (one per source text) are matched to the catalog by code and
+    added up per code; texts that match no entry form the NULL code.
+    ``spellings`` counts the distinct source texts merged into each row.
+    """
+    return cat.code_totals(silver(spark, root), read_catalog(spark, root))
+
+
 def repair_mojibake(spark: SparkSession, root: str) -> DataFrame:
     """Text that was UTF-8 read as Latin-1, with its repaired form."""
     lines = read_all_lines(spark, root)
@@ -73,3 +83,8 @@ CATEGORY_ROLLUP_SQL = (
     "FROM gc GROUP BY ledger, category, source_code UNION ALL "
     "SELECT ledger, 1, category, NULL, CAST(SUM(total) AS DECIMAL(28,2)) FROM gc GROUP BY ledger, category "
     "UNION ALL SELECT ledger, 0, NULL, NULL, CAST(SUM(total) AS DECIMAL(28,2)) FROM gc GROUP BY ledger")
+CANONICAL_SOURCE_TOTALS_SQL = (
+    f"WITH {_GOLD_CAT_CTE} SELECT gc.ledger, gc.source_code, f.name, gc.category, "
+    "COUNT(*) AS spellings, CAST(SUM(gc.total) AS DECIMAL(28,2)) AS total FROM gc "
+    "LEFT JOIN funding_sources f ON gc.source_code = f.source_code "
+    "GROUP BY gc.ledger, gc.source_code, f.name, gc.category")

@@ -35,3 +35,10 @@ CASES = [
 def test_matches_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     assert_same(query(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_canonical_source_totals(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(catalog.canonical_source_totals(spark, root), duck(root),
+                catalog.CANONICAL_SOURCE_TOTALS_SQL)
