@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the distinct-count sketch; six standard
 # deviations stay inside a 6 percent error.
 DISTINCT_RSD = 0.01
-# Quantile accuracy: the rank error is at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Quantile accuracy: the rank error is at most n / QUANTILE_ACCURACY, a tenth
+# of the one-percent rank tolerance the profile promises.
+QUANTILE_ACCURACY = 1_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 

@@ -47,11 +47,16 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     all its columns into ``defaultParallelism`` partitions, which is
     deterministic if a task is retried.  A large table already has many
     splits and is left as it is, so at scale this adds no shuffle.
+
+    Rows are spread by a hash of their position in the scan, which names no
+    column: queries still read only the columns they use, and their filters
+    run after the spread, on every core.  A retried scan task reads its
+    split in the same order, so rows land in the same partitions again.
     """
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    return df.repartition(target, F.monotonically_increasing_id())
 
 
 def read_lines(spark: SparkSession, root: str, ledger: str) -> DataFrame:
