@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.encoding import repair_mojibake as repair
 from ledgerflow.operators import catalog as cat
-from ledgerflow.plans.layers import CLEAN_SQL, LAYERS_CTE, silver, sql_of
+from ledgerflow.plans.layers import LAYERS_CTE, silver, sql_of
 from ledgerflow.sources.landing import read_all_lines, read_catalog
 
 
@@ -17,9 +17,6 @@ def canonical_funding_source(spark: SparkSession, root: str) -> DataFrame:
     return cat.canonical_sources(texts, read_catalog(spark, root))
 
 
-def unknown_funding_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose funding source is given but matches no catalog entry."""
-    return cat.unknown_sources(read_all_lines(spark, root), read_catalog(spark, root))
 
 
 def totals_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -54,26 +51,20 @@ def repair_mojibake(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the queries above.
-_CODE_DIGITS_SQL = (r"regexp_extract(regexp_replace(X, '^[\x00-\x20\xa0]+|[\x00-\x20\xa0]+$', '', 'g'), "
+CODE_DIGITS_SQL = (r"regexp_extract(regexp_replace(X, '^[\x00-\x20\xa0]+|[\x00-\x20\xa0]+$', '', 'g'), "
                     r"'^[0-9]+')")
-_CODE_KEY_SQL = ("CASE WHEN " + _CODE_DIGITS_SQL + " = '' THEN NULL ELSE coalesce(nullif(ltrim("
-                 + _CODE_DIGITS_SQL + ", '0'), ''), '0') END")
-_CATALOG_CTE = ("cat AS (SELECT coalesce(nullif(ltrim(regexp_extract(source_code, '^[0-9]+'), '0'), ''), "
+CODE_KEY_SQL = ("CASE WHEN " + CODE_DIGITS_SQL + " = '' THEN NULL ELSE coalesce(nullif(ltrim("
+                 + CODE_DIGITS_SQL + ", '0'), ''), '0') END")
+CATALOG_CTE = ("cat AS (SELECT coalesce(nullif(ltrim(regexp_extract(source_code, '^[0-9]+'), '0'), ''), "
                 "'0') AS code_key, source_code, category FROM funding_sources)")
-_GOLD_CAT_CTE = (f"{LAYERS_CTE}, {_CATALOG_CTE}, gc AS (SELECT g.ledger, g.funding_source, g.total, "
+_GOLD_CAT_CTE = (f"{LAYERS_CTE}, {CATALOG_CTE}, gc AS (SELECT g.ledger, g.funding_source, g.total, "
                  "cat.category, cat.source_code FROM gold g LEFT JOIN cat ON "
-                 + sql_of(_CODE_KEY_SQL, "g.funding_source") + " = cat.code_key)")
+                 + sql_of(CODE_KEY_SQL, "g.funding_source") + " = cat.code_key)")
 
 CANONICAL_FUNDING_SOURCE_SQL = (
-    f"WITH {_CATALOG_CTE}, t AS (SELECT funding_source AS raw_text FROM revenue_lines UNION "
+    f"WITH {CATALOG_CTE}, t AS (SELECT funding_source AS raw_text FROM revenue_lines UNION "
     "SELECT funding_source FROM expense_lines) SELECT t.raw_text, cat.source_code FROM t LEFT JOIN cat ON "
-    + sql_of(_CODE_KEY_SQL, "t.raw_text") + " = cat.code_key WHERE t.raw_text IS NOT NULL")
-UNKNOWN_FUNDING_SOURCES_SQL = (
-    f"WITH {_CATALOG_CTE}, l AS (SELECT 'revenue' AS ledger, {sql_of(CLEAN_SQL, 'funding_source')} AS fs "
-    f"FROM revenue_lines UNION ALL SELECT 'expense', {sql_of(CLEAN_SQL, 'funding_source')} FROM expense_lines) "
-    "SELECT ledger, fs AS funding_source, COUNT(*) AS lines FROM l LEFT JOIN cat ON "
-    + sql_of(_CODE_KEY_SQL, "l.fs") + " = cat.code_key WHERE fs IS NOT NULL AND cat.code_key IS NULL "
-    "GROUP BY ALL")
+    + sql_of(CODE_KEY_SQL, "t.raw_text") + " = cat.code_key WHERE t.raw_text IS NOT NULL")
 TOTALS_BY_CATEGORY_SQL = (
     f"WITH {_GOLD_CAT_CTE} SELECT ledger, category, CAST(SUM(total) AS DECIMAL(28,2)) AS total "
     "FROM gc GROUP BY ledger, category")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.ledgers import LEDGERS, spec
 from ledgerflow.operators.cleaning import bronze_rows, silver_rows
 from ledgerflow.operators.totals import gold_totals, sort_totals
+from ledgerflow.plans.quarantine_tables import write_quarantine
 from ledgerflow.session import join, scratch_dir
 from ledgerflow.sources import hadoop
 from ledgerflow.sources.landing import read_all_lines, table_path
@@ -38,16 +39,20 @@ def gold_folder(output: str) -> str:
     return join(output, "gold")
 
 
-def run_bronze_layer(spark: SparkSession, root: str, output: str) -> None:
+def run_bronze_layer(spark: SparkSession, root: str, output: str, quarantine: bool = False) -> None:
     """Raw ledgers to one bronze table per ledger.
 
     Both inputs must exist before either table is written, so a missing
-    export never leaves one ledger refreshed and the other stale.
+    export never leaves one ledger refreshed and the other stale.  With
+    ``quarantine``, lines and exports that need attention are also copied
+    to the quarantine tables (see :mod:`ledgerflow.plans.quarantine_tables`).
     """
     for ledger in LEDGERS:
         path = table_path(root, spec(ledger).lines_table)
         if not hadoop.exists(spark, path):
             raise FileNotFoundError(f"{ledger} input not found: {path}")
+    if quarantine:
+        write_quarantine(spark, root, output)
     for ledger in LEDGERS:
         write_layer(bronze(spark, root, [ledger]), output, "bronze", ledger)
 

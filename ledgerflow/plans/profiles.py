@@ -10,8 +10,7 @@ from ledgerflow.functions.amounts import amount_as_double, nan_to_null as nan_nu
 from ledgerflow.functions.amounts import normalize_number as normalize, parse_amount as parse
 from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import sketches
-from ledgerflow.operators.cleaning import rejected_amounts
-from ledgerflow.plans.layers import (AMOUNT_SQL, CLEAN_SQL, LAYERS_CTE, NORMALIZED_SQL, NUMERAL_SQL,
+from ledgerflow.plans.layers import (AMOUNT_SQL, LAYERS_CTE, NORMALIZED_SQL, NUMERAL_SQL,
                                      silver, sql_of)
 from ledgerflow.sources.landing import read_all_lines
 
@@ -42,10 +41,6 @@ def nan_to_null(spark: SparkSession, root: str) -> DataFrame:
         "amount_text", nan_null(amount_as_double("amount_text")).alias("value"))
 
 
-def amount_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose amount text is present but unreadable, as delivered."""
-    return rejected_amounts(read_all_lines(spark, root)).select(
-        "ledger", "export_id", "funding_source", "item", F.col("amount").alias("amount_text"))
 
 
 def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +87,6 @@ _DOUBLE_SQL = (
 NAN_TO_NULL_SQL = (
     f"SELECT amount_text, CASE WHEN isnan(v) THEN NULL ELSE v END AS value FROM "
     f"(SELECT amount_text, {_DOUBLE_SQL} AS v FROM ({_AMOUNT_TEXTS_SQL}))")
-AMOUNT_REJECTS_SQL = (
-    "SELECT ledger, export_id, funding_source, item, amount AS amount_text FROM ("
-    "SELECT 'revenue' AS ledger, * FROM revenue_lines UNION ALL SELECT 'expense', * FROM expense_lines) "
-    f"WHERE {sql_of(CLEAN_SQL, 'amount')} IS NOT NULL AND {sql_of(AMOUNT_SQL, 'amount')} IS NULL")
 LARGEST_LINES_PER_SOURCE_SQL = (
     f"WITH {LAYERS_CTE} SELECT ledger, funding_source, CAST(position AS INTEGER) AS position, export_id, "
     "item, amount FROM (SELECT *, row_number() OVER (PARTITION BY ledger, funding_source ORDER BY "

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerflow.plans import catalog, exports, profiles
+from ledgerflow.plans import catalog, exports, profiles, quarantine
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -13,19 +13,19 @@ CASES = [
     (exports.late_deliveries, exports.LATE_DELIVERIES_SQL),
     (exports.amount_header_check, exports.AMOUNT_HEADER_CHECK_SQL),
     (exports.revenue_as_of_dates, exports.REVENUE_AS_OF_DATES_SQL),
-    (exports.line_count_mismatch, exports.LINE_COUNT_MISMATCH_SQL),
+    (quarantine.line_count_mismatch, quarantine.LINE_COUNT_MISMATCH_SQL),
     (exports.export_quality_report, exports.EXPORT_QUALITY_REPORT_SQL),
     (exports.duplicate_deliveries, exports.DUPLICATE_DELIVERIES_SQL),
     (exports.entity_source_totals, exports.ENTITY_SOURCE_TOTALS_SQL),
     (exports.collected_change_between_exports, exports.COLLECTED_CHANGE_BETWEEN_EXPORTS_SQL),
     (catalog.canonical_funding_source, catalog.CANONICAL_FUNDING_SOURCE_SQL),
-    (catalog.unknown_funding_sources, catalog.UNKNOWN_FUNDING_SOURCES_SQL),
+    (quarantine.unknown_funding_sources, quarantine.UNKNOWN_FUNDING_SOURCES_SQL),
     (catalog.totals_by_category, catalog.TOTALS_BY_CATEGORY_SQL),
     (catalog.category_rollup, catalog.CATEGORY_ROLLUP_SQL),
     (profiles.normalize_number, profiles.NORMALIZE_NUMBER_SQL),
     (profiles.parse_amount, profiles.PARSE_AMOUNT_SQL),
     (profiles.nan_to_null, profiles.NAN_TO_NULL_SQL),
-    (profiles.amount_rejects, profiles.AMOUNT_REJECTS_SQL),
+    (quarantine.amount_rejects, quarantine.AMOUNT_REJECTS_SQL),
     (profiles.largest_lines_per_source, profiles.LARGEST_LINES_PER_SOURCE_SQL),
 ]
 
