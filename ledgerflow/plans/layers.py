@@ -18,6 +18,7 @@ from ledgerflow.operators.totals import gold_totals, sort_totals
 from ledgerflow.plans.quarantine_tables import write_quarantine
 from ledgerflow.session import join, scratch_dir
 from ledgerflow.sources import hadoop
+from ledgerflow.sources.csv_exports import read_export_files, require_valid_headers
 from ledgerflow.sources.landing import read_all_lines, table_path
 from ledgerflow.sources.layers import read_layer, read_layers, write_layer
 from ledgerflow.sources.reports import read_report_csv, report_lines, write_report_csv
@@ -57,6 +58,20 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str, quarantine: bo
         write_layer(bronze(spark, root, [ledger]), output, "bronze", ledger)
 
 
+def run_bronze_from_csv(spark: SparkSession, landing: str, exports: DataFrame, output: str) -> None:
+    """Delivered CSV files to one bronze table per ledger.
+
+    ``exports`` holds the delivery records (``budget_exports`` rows) of the
+    files under ``landing``.  Every export's amount header must identify its
+    amount column; the run fails before writing anything otherwise, rather
+    than guess which column holds the amounts.
+    """
+    require_valid_headers(exports)
+    lines = read_export_files(spark, landing)
+    for ledger in LEDGERS:
+        write_layer(bronze_rows(lines.where(lines.ledger == ledger)), output, "bronze", ledger)
+
+
 def run_silver_layer(spark: SparkSession, output: str) -> None:
     """Stored bronze to one silver table per ledger."""
     for ledger in LEDGERS:
