@@ -20,7 +20,8 @@ from ledgerflow.sources.landing import read_all_lines, read_catalog, read_export
 def amount_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the lines with unreadable amounts and return them as delivered."""
     output = scratch_dir(spark, "quarantine")
-    rejected_amounts(read_all_lines(spark, root)).write.parquet(quarantine_path(output, "amount_rejects"))
+    held = rejected_amounts(read_all_lines(spark, root)).withColumn("reason", F.lit("amount_rejects"))
+    held.write.partitionBy("reason").parquet(quarantine_path(output, "lines"))
     return read_quarantine(spark, output, "amount_rejects").select(
         "ledger", "export_id", "funding_source", "item", F.col("amount").alias("amount_text"))
 
@@ -29,7 +30,8 @@ def unknown_funding_sources(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine lines with unknown sources; count them per ledger and cleaned source text."""
     output = scratch_dir(spark, "quarantine")
     held = unknown_source_lines(read_all_lines(spark, root), read_catalog(spark, root))
-    held.write.parquet(quarantine_path(output, "unknown_sources"))
+    held.withColumn("reason", F.lit("unknown_sources")).write.partitionBy("reason").parquet(
+        quarantine_path(output, "lines"))
     return (read_quarantine(spark, output, "unknown_sources")
             .groupBy("ledger", clean_text("funding_source").alias("funding_source"))
             .agg(F.count(F.lit(1)).alias("lines")))

@@ -4,11 +4,11 @@ Bronze keeps every delivered line, so nothing is lost; the quarantine
 tables are copies that name what needs attention, written next to the
 layers under ``<output>/quarantine/``:
 
-* ``amount_rejects``   -- lines whose amount text is present but unreadable
-  (their bronze amount is NULL);
-* ``unknown_sources``  -- lines whose funding source is given but matches no
+* ``lines``, partitioned by ``reason``: ``amount_rejects`` holds lines whose
+  amount text is present but unreadable (their bronze amount is NULL),
+  ``unknown_sources`` lines whose funding source is given but matches no
   catalog entry;
-* ``line_count_mismatch`` -- exports whose declared line count is missing or
+* ``line_count_mismatch``: exports whose declared line count is missing or
   differs from the lines delivered.
 
 Each table is rewritten whole on every run.
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import exports as ex
 from ledgerflow.operators.catalog import with_catalog
-from ledgerflow.operators.cleaning import rejected_amounts
+from ledgerflow.functions.amounts import parse_amount
 from ledgerflow.session import join
 from ledgerflow.sources.landing import read_all_lines, read_catalog, read_exports
 
-QUARANTINE_TABLES = ("amount_rejects", "unknown_sources", "line_count_mismatch")
+LINE_REASONS = ("amount_rejects", "unknown_sources")
 
 
 def quarantine_path(output: str, name: str) -> str:
@@ -40,16 +40,32 @@ def unknown_source_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.where(F.col("source_code").isNull()).drop("source_code", "category")
 
 
+def held_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every line that needs attention, once per reason, in one pass over the lines."""
+    matched = with_catalog(lines, catalog)
+    rejected = clean_text("amount").isNotNull() & parse_amount("amount").isNull()
+    unknown = clean_text("funding_source").isNotNull() & F.col("source_code").isNull()
+    reasons = F.array_compact(F.array(F.when(rejected, F.lit("amount_rejects")),
+                                      F.when(unknown, F.lit("unknown_sources"))))
+    return (matched.select(*lines.columns, F.explode(reasons).alias("reason")))
+
+
 def write_quarantine(spark: SparkSession, root: str, output: str) -> None:
+    """Rewrite the quarantine tables: held lines by reason, and short exports.
+
+    The held lines come from one scan of the lines, partitioned by reason;
+    the line-count check reads only the export ids.
+    """
     lines = read_all_lines(spark, root)
-    tables = {
-        "amount_rejects": rejected_amounts(lines),
-        "unknown_sources": unknown_source_lines(lines, read_catalog(spark, root)),
-        "line_count_mismatch": ex.line_count_mismatch(read_exports(spark, root), lines),
-    }
-    for name, df in tables.items():
-        df.write.mode("overwrite").option("compression", "zstd").parquet(quarantine_path(output, name))
+    (held_lines(lines, read_catalog(spark, root)).write.mode("overwrite").partitionBy("reason")
+     .option("compression", "zstd").parquet(quarantine_path(output, "lines")))
+    (ex.line_count_mismatch(read_exports(spark, root), lines).write.mode("overwrite")
+     .parquet(quarantine_path(output, "line_count_mismatch")))
 
 
 def read_quarantine(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """One quarantine table: a reason for held lines, or ``line_count_mismatch``."""
+    if name in LINE_REASONS:
+        held = spark.read.parquet(quarantine_path(output, "lines"))
+        return held.where(F.col("reason") == name).drop("reason")
     return spark.read.parquet(quarantine_path(output, name))

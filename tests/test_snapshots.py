@@ -85,3 +85,15 @@ def test_missing_input_fails_before_writing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_bronze_layer(spark, str(tmp_path / "no-landing"), str(out))
     assert not out.exists()
+
+
+def test_refresh_quarantine(spark, small_root, tmp_path):
+    from ledgerflow.plans.quarantine_tables import read_quarantine, write_quarantine
+    from ledgerflow.sources.landing import read_all_lines
+    from ledgerflow.operators.cleaning import rejected_amounts
+    out = str(tmp_path / "q")
+    write_quarantine(spark, small_root, out)
+    rejects = read_quarantine(spark, out, "amount_rejects")
+    assert rejects.count() == rejected_amounts(read_all_lines(spark, small_root)).count() > 0
+    assert read_quarantine(spark, out, "unknown_sources").count() > 0
+    assert read_quarantine(spark, out, "line_count_mismatch").count() >= 0
