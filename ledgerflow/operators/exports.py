@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import parse_amount
-from ledgerflow.functions.fingerprint import row_digest
+from ledgerflow.functions.fingerprint import exact_long_sum, row_digest
 from ledgerflow.functions.headers import header_is_valid, revenue_as_of
 from ledgerflow.functions.text import clean_text
 from ledgerflow.ledgers import REVENUE, TOTAL_TYPE
@@ -128,8 +128,8 @@ def line_signatures(lines: DataFrame) -> DataFrame:
                              for c in RAW_TEXT_COLUMNS])
     return lines.groupBy("ledger", "export_id").agg(
         F.count(F.lit(1)).alias("line_total"),
-        F.sum(md5_digest.cast("decimal(38,0)")).alias("md5_sum"),
-        F.sum(xx_digest.cast("decimal(38,0)")).alias("xx_sum"),
+        exact_long_sum(md5_digest).alias("md5_sum"),
+        exact_long_sum(xx_digest).alias("xx_sum"),
     )
 
 

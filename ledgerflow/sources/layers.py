@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.session import join
+from ledgerflow.sources.landing import spread
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -32,8 +33,13 @@ def write_layer(df: DataFrame, output: str, layer: str, ledger: str,
 
 def read_layer(spark: SparkSession, output: str, layer: str, ledger: str,
                with_ledger: bool = True) -> DataFrame:
-    """Read a stored layer table back, all part files, with its types."""
-    df = spark.read.parquet(layer_path(output, layer, ledger))
+    """Read a stored layer table back, all part files, with its types.
+
+    A small table packs into fewer splits than there are cores; it is spread
+    out (see :func:`ledgerflow.sources.landing.spread`) so per-row work such
+    as fingerprinting uses every core.
+    """
+    df = spread(spark, spark.read.parquet(layer_path(output, layer, ledger)))
     if with_ledger:
         df = df.select(F.lit(ledger).alias("ledger"), *df.columns)
     return df

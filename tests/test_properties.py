@@ -65,3 +65,12 @@ def test_fingerprint_ignores_partitioning(spark, data, parts):
     if data:
         c = table_fingerprint(df.unionByName(df.limit(1))).first()
         assert c.fingerprint != a.fingerprint
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=-(1 << 63), max_value=(1 << 63) - 1), min_size=0, max_size=50))
+def test_exact_long_sum(spark, values):
+    from ledgerflow.functions.fingerprint import exact_long_sum
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = df.agg(exact_long_sum(F.col("v")).alias("s")).first().s
+    assert got == (Decimal(sum(values)) if values else None)
