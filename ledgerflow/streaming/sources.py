@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.ledgers import LEDGERS
 from ledgerflow.session import join
+from ledgerflow.sources import hadoop
 
 LINE_SCHEMA = T.StructType([
     T.StructField("funding_source", T.StringType()),
@@ -37,9 +38,14 @@ EXPORT_SCHEMA = T.StructType([
 
 
 def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: int = 16) -> DataFrame:
-    """Raw lines of both ledgers as one stream, with a ``ledger`` column."""
+    """Raw lines of both ledgers as one stream, with a ``ledger`` column.
+
+    A ledger folder that nothing has landed in yet is created empty, so the
+    stream can start before the first file of each ledger arrives.
+    """
     frames = []
     for ledger in ledgers:
+        hadoop.mkdirs(spark, join(landing, ledger))
         s = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
              .parquet(join(landing, ledger)))
         frames.append(s.select(F.lit(ledger).alias("ledger"), "export_id", "funding_source",
@@ -52,5 +58,6 @@ def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: i
 
 def export_stream(spark: SparkSession, landing: str, max_files: int = 16) -> DataFrame:
     """Export records as a stream."""
+    hadoop.mkdirs(spark, join(landing, "exports"))
     return (spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", max_files)
             .parquet(join(landing, "exports")))
