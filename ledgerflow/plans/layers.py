@@ -10,7 +10,13 @@ the next one reads it back, as a daily refresh does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.functions.amounts import parse_amount
+from ledgerflow.functions.text import clean_text
 
 from ledgerflow.ledgers import LEDGERS, spec
 from ledgerflow.operators.cleaning import bronze_rows, silver_rows
@@ -23,6 +29,8 @@ from ledgerflow.sources.landing import read_all_lines, table_path
 from ledgerflow.sources.layers import read_layer, read_layers, write_layer
 from ledgerflow.sources.reports import read_report_csv, report_lines, write_report_csv
 
+log = logging.getLogger(__name__)
+
 
 def bronze(spark: SparkSession, root: str, ledgers=LEDGERS) -> DataFrame:
     return bronze_rows(read_all_lines(spark, root, ledgers))
@@ -40,13 +48,16 @@ def gold_folder(output: str) -> str:
     return join(output, "gold")
 
 
-def run_bronze_layer(spark: SparkSession, root: str, output: str, quarantine: bool = False) -> None:
+def run_bronze_layer(spark: SparkSession, root: str, output: str,
+                     quarantine: bool = False) -> dict[str, dict[str, int]]:
     """Raw ledgers to one bronze table per ledger.
 
     Both inputs must exist before either table is written, so a missing
     export never leaves one ledger refreshed and the other stale.  With
     ``quarantine``, lines and exports that need attention are also copied
     to the quarantine tables (see :mod:`ledgerflow.plans.quarantine_tables`).
+    Returns, per ledger, the lines written and how many of their amounts
+    could not be read, counted in the same pass as the write.
     """
     for ledger in LEDGERS:
         path = table_path(root, spec(ledger).lines_table)
@@ -54,8 +65,17 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str, quarantine: bo
             raise FileNotFoundError(f"{ledger} input not found: {path}")
     if quarantine:
         write_quarantine(spark, root, output)
+    counts = {}
     for ledger in LEDGERS:
-        write_layer(bronze(spark, root, [ledger]), output, "bronze", ledger)
+        lines = read_all_lines(spark, root, [ledger])
+        obs = Observation(f"bronze_{ledger}")
+        observed = lines.observe(obs, F.count(F.lit(1)).alias("lines"),
+                                 F.count_if(clean_text("amount").isNotNull()
+                                            & parse_amount("amount").isNull()).alias("rejected_amounts"))
+        write_layer(bronze_rows(observed), output, "bronze", ledger)
+        counts[ledger] = dict(obs.get)
+        log.info("bronze %s: %s", ledger, counts[ledger])
+    return counts
 
 
 def run_bronze_from_csv(spark: SparkSession, landing: str, exports: DataFrame, output: str) -> None:

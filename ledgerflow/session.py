@@ -38,23 +38,22 @@ def build_session(master: str = "local[*]", app: str = "ledgerflow",
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage; it is an error to run
-    without it.  In local mode an unset value is filled with a fresh folder
-    under the system temporary directory, so tests need no setup.
+    The session's checkpoint folder is used when it has one.  On a cluster
+    the setting must name shared storage; it is an error to run without it.
+    In local mode an unset value is filled with a fresh folder under the
+    system temporary directory, so tests need no setup.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; name a folder on shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a folder on shared storage")
         root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -97,3 +97,12 @@ def test_refresh_quarantine(spark, small_root, tmp_path):
     assert rejects.count() == rejected_amounts(read_all_lines(spark, small_root)).count() > 0
     assert read_quarantine(spark, out, "unknown_sources").count() > 0
     assert read_quarantine(spark, out, "line_count_mismatch").count() >= 0
+
+
+def test_bronze_counts_rejects_while_writing(spark, small_root, tmp_path):
+    from ledgerflow.operators.cleaning import rejected_amounts
+    from ledgerflow.sources.landing import read_lines
+    counts = run_bronze_layer(spark, small_root, str(tmp_path / "out"))
+    for ledger in ("revenue", "expense"):
+        lines = read_lines(spark, small_root, ledger)
+        assert counts[ledger] == {"lines": lines.count(), "rejected_amounts": rejected_amounts(lines).count()}
