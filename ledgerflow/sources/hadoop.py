@@ -47,13 +47,17 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target``, replacing an existing target in one rename.
 
-    The rename goes through ``FileContext`` with the OVERWRITE option, so a
-    reader sees the old file or the new one, never a partial file.
+    A new target is a plain rename.  An existing one is replaced through
+    ``FileContext`` with the OVERWRITE option, so a reader sees the old file
+    or the new one, never a partial file.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = _path(spark, source)
     dst = _path(spark, target)
+    fs = dst.getFileSystem(conf)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), conf)
     rename = jvm.org.apache.hadoop.fs.Options.Rename
     options = spark.sparkContext._gateway.new_array(rename, 1)
