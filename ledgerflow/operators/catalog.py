@@ -80,3 +80,18 @@ def code_totals(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("total").cast(TOTAL_TYPE).alias("total"))
     return (per_code.join(names, "source_code", "left")
             .select("ledger", "source_code", "name", "category", "spellings", "total"))
+
+
+def code_revenue_vs_expense(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Revenue against expense per catalog code, spelling variants merged.
+
+    Texts that match no catalog entry form the NULL code.  A side without
+    the code, or with only NULL totals, is NULL; the balance takes NULL as 0.
+    """
+    per_code = code_totals(silver, catalog)
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    wide = per_code.groupBy("source_code", "name", "category").agg(
+        F.max(F.when(F.col("ledger") == "revenue", F.col("total"))).alias("revenue"),
+        F.max(F.when(F.col("ledger") == "expense", F.col("total"))).alias("expense"))
+    return wide.withColumn(
+        "balance", (F.coalesce("revenue", zero) - F.coalesce("expense", zero)).cast("decimal(29,2)"))

@@ -39,6 +39,11 @@ def canonical_source_totals(spark: SparkSession, root: str) -> DataFrame:
     return cat.code_totals(silver(spark, root), read_catalog(spark, root))
 
 
+def canonical_revenue_vs_expense(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue against expense per catalog source code rather than per raw text."""
+    return cat.code_revenue_vs_expense(silver(spark, root), read_catalog(spark, root))
+
+
 def repair_mojibake(spark: SparkSession, root: str) -> DataFrame:
     """Text that was UTF-8 read as Latin-1, with its repaired form."""
     lines = read_all_lines(spark, root)
@@ -79,3 +84,13 @@ CANONICAL_SOURCE_TOTALS_SQL = (
     "COUNT(*) AS spellings, CAST(SUM(gc.total) AS DECIMAL(28,2)) AS total FROM gc "
     "LEFT JOIN funding_sources f ON gc.source_code = f.source_code "
     "GROUP BY gc.ledger, gc.source_code, f.name, gc.category")
+CANONICAL_REVENUE_VS_EXPENSE_SQL = (
+    f"WITH {_GOLD_CAT_CTE}, c AS (SELECT gc.ledger, gc.source_code, f.name, gc.category, "
+    "SUM(gc.total) AS total FROM gc LEFT JOIN funding_sources f ON gc.source_code = f.source_code "
+    "GROUP BY ALL) "
+    "SELECT source_code, name, category, "
+    "CAST(MAX(total) FILTER (WHERE ledger = 'revenue') AS DECIMAL(28,2)) AS revenue, "
+    "CAST(MAX(total) FILTER (WHERE ledger = 'expense') AS DECIMAL(28,2)) AS expense, "
+    "CAST(coalesce(MAX(total) FILTER (WHERE ledger = 'revenue'), 0) - "
+    "coalesce(MAX(total) FILTER (WHERE ledger = 'expense'), 0) AS DECIMAL(29,2)) AS balance "
+    "FROM c GROUP BY source_code, name, category")
