@@ -19,7 +19,7 @@ from ledgerflow.functions.text import clean_text
 from ledgerflow.ledgers import REVENUE, TOTAL_TYPE
 from ledgerflow.sources.landing import RAW_TEXT_COLUMNS
 
-def _micros(ts: Column) -> Column:
+def micros_since_epoch(ts: Column) -> Column:
     """Microseconds since 1970 of a zone-free timestamp, independent of the session zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts)
@@ -36,7 +36,7 @@ def latest_exports(exports: DataFrame) -> DataFrame:
     rank = F.struct(
         F.col("exported_at").isNotNull().alias("has_date"),
         F.col("exported_at").alias("exported"),
-        (-_micros(F.col("received_at"))).alias("received_first"),
+        (-micros_since_epoch(F.col("received_at"))).alias("received_first"),
         (-F.col("export_id")).alias("smaller_id"),
         F.col("export_id").alias("export_id"),
         F.col("exported_at").alias("exported_at"),
@@ -150,7 +150,7 @@ def duplicate_deliveries(exports: DataFrame, lines: DataFrame) -> DataFrame:
                      F.coalesce("xx_sum", zero).alias("xx_sum")))
     group = ["ledger", "entity_code", "line_total", "md5_sum", "xx_sum"]
     first = keyed.groupBy(*group).agg(
-        F.min(F.struct(_micros(F.col("received_at")).alias("t"), F.col("export_id").alias("id")))
+        F.min(F.struct(micros_since_epoch(F.col("received_at")).alias("t"), F.col("export_id").alias("id")))
         .alias("first"))
     return (keyed.join(first, group)
             .where(F.col("export_id") != F.col("first.id"))

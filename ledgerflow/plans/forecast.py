@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.headers import revenue_as_of
 from ledgerflow.ledgers import REVENUE, TOTAL_TYPE
-from ledgerflow.operators.exports import _micros
+from ledgerflow.operators.exports import micros_since_epoch
 from ledgerflow.plans.exports import gold_totals_by_export
 from ledgerflow.plans.layers import silver
 from ledgerflow.sources.landing import read_exports
@@ -34,7 +34,7 @@ def export_dates(exports: DataFrame) -> DataFrame:
         F.to_date("exported_at"), F.to_date("received_at"))
     dated = exports.select("export_id", "ledger", "entity_code", "received_at", as_of.alias("as_of"))
     first = dated.groupBy("ledger", "entity_code", "as_of").agg(
-        F.min(F.struct(_micros(F.col("received_at")).alias("t"), F.col("export_id").alias("id")))
+        F.min(F.struct(micros_since_epoch(F.col("received_at")).alias("t"), F.col("export_id").alias("id")))
         .alias("pick"))
     return first.select("ledger", "entity_code", "as_of", F.col("pick.id").alias("export_id"))
 
