@@ -83,13 +83,18 @@ def bronze_rows(lines: DataFrame) -> DataFrame:
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Bronze to silver: distinct rows without source, item and amount all NULL.
 
-    The empty-row filter runs before the distinct so less data is shuffled;
-    the result is the same either way.  The distinct hashes whole rows, so a
-    funding source that holds a large share of the lines still spreads over
-    every shuffle partition.
+    The distinct is an aggregation on the whole row that also records
+    whether the row holds a value; rows without one are dropped after it.
+    Written this way, the cleaned and parsed columns are computed once, next
+    to the map-side part of the aggregation, instead of once more for a
+    filter that Catalyst would move ahead of them.  The distinct hashes whole
+    rows, so a funding source that holds a large share of the lines still
+    spreads over every shuffle partition.
     """
-    kept = drop_empty_rows(bronze, ["funding_source", "item", "amount"])
-    return dedup_rows(kept.select(*SILVER_COLUMNS))
+    has_value = (F.col("funding_source").isNotNull() | F.col("item").isNotNull()
+                 | F.col("amount").isNotNull())
+    grouped = bronze.groupBy(*SILVER_COLUMNS).agg(F.max(has_value).alias("_has_value"))
+    return grouped.where(F.col("_has_value")).select(*SILVER_COLUMNS)
 
 
 def rejected_amounts(lines: DataFrame) -> DataFrame:
