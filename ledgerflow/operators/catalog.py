@@ -28,6 +28,20 @@ def with_catalog(df: DataFrame, catalog: DataFrame, text_col: str = "funding_sou
     return keyed.join(keyed_catalog(catalog), "code_key", "left").drop("code_key")
 
 
+def with_catalog_per_text(df: DataFrame, catalog: DataFrame,
+                          text_col: str = "funding_source") -> DataFrame:
+    """:func:`with_catalog` for frames with many rows per source text, such as lines.
+
+    The code is read once per distinct text (a few hundred spellings, however
+    many lines) and the small mapping is joined back on the text, which Spark
+    broadcasts once its size is known, instead of running two regular
+    expressions on every line.
+    """
+    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    mapping = with_catalog(texts, catalog, "_text")
+    return df.join(mapping, df[text_col] == mapping["_text"], "left").drop("_text")
+
+
 def canonical_sources(texts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every distinct non-NULL raw source text with its catalog code (or NULL)."""
     distinct = texts.where(F.col("raw_text").isNotNull()).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.catalog import with_catalog
+from ledgerflow.operators.catalog import with_catalog_per_text
 from ledgerflow.operators.classify import fit_categories, predict_categories
 from ledgerflow.plans.layers import silver
 from ledgerflow.session import shared_root
@@ -14,7 +14,7 @@ from ledgerflow.sources.landing import read_catalog
 
 def categorised_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows with the category of their catalog entry (NULL when none)."""
-    return with_catalog(silver(spark, root), read_catalog(spark, root)).drop("source_code")
+    return with_catalog_per_text(silver(spark, root), read_catalog(spark, root)).drop("source_code")
 
 
 def impute_source_category(spark: SparkSession, root: str) -> DataFrame:
