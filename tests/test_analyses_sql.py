@@ -49,3 +49,9 @@ def test_canonical_revenue_vs_expense(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     assert_same(catalog.canonical_revenue_vs_expense(spark, root), duck(root),
                 catalog.CANONICAL_REVENUE_VS_EXPENSE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivery_gaps(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(exports.delivery_gaps(spark, root), duck(root), exports.DELIVERY_GAPS_SQL)
