@@ -10,7 +10,7 @@ from ledgerflow.operators.cleaning import bronze_rows, silver_rows
 from ledgerflow.operators.totals import gold_totals
 from ledgerflow.plans.incremental import ingest_new_exports, read_bronze_store
 from ledgerflow.streaming import jobs
-from ledgerflow.streaming.sources import LINE_SCHEMA, line_stream
+from ledgerflow.streaming.sources import EXPORT_SCHEMA, LINE_SCHEMA, export_stream, line_stream
 
 # Lines of three small exports, made up for the test: a repeated line, an empty
 # line, a bad amount and a NULL source.
@@ -85,3 +85,46 @@ def test_incremental_ingest_after_a_stop(spark, tmp_path):
     ingest_new_exports(spark, exports, lines, store)
     ingest_new_exports(spark, exports, lines, store)
     assert bag(read_bronze_store(spark, store)) == bag(bronze_rows(lines))
+
+
+def land_exports(spark, folder, rows):
+    df = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    df.coalesce(1).write.mode("append").parquet(os.path.join(folder, "exports"))
+    return df
+
+
+def export_row(export_id, ledger, exported, received):
+    import datetime as dt
+    parse = dt.datetime.fromisoformat
+    return (export_id, ledger, "E", f"f{export_id}.csv", "Liquidado", "ISO-8859-1",
+            parse(exported) if exported else None, parse(received), 0)
+
+
+# Export records made up for the test: one on time, one landing a day late (still on
+# time), one landing after the two-day grace period, one without an export date.
+EXPORT_ROWS = [
+    export_row(1, "revenue", "2024-03-01 10:00:00", "2024-03-01 11:00:00"),
+    export_row(2, "revenue", "2024-03-01 12:00:00", "2024-03-03 23:59:59"),
+    export_row(3, "expense", "2024-03-01 08:00:00", "2024-03-04 00:00:01"),
+    export_row(4, "revenue", None, "2024-03-02 09:00:00"),
+]
+
+
+def test_daily_arrivals_and_on_time_totals(spark, folders):
+    land(spark, folders["landing"], [("revenue", 1), ("revenue", 2), ("expense", 3)])
+    known = land_exports(spark, folders["landing"], EXPORT_ROWS)
+    run(jobs.start_daily_arrivals(
+        export_stream(spark, folders["landing"]),
+        line_stream(spark, folders["landing"]), known, folders["out"] + "/arrivals",
+        folders["checkpoint"] + "/arrivals"))
+    arrivals = {(r.ledger, str(r.window_start)): (r.exports, r.lines)
+                for r in jobs.read_latest(spark, folders["out"] + "/arrivals", jobs.ARRIVALS_SCHEMA).collect()}
+    assert arrivals == {("revenue", "2024-03-01 00:00:00"): (1, 4), ("revenue", "2024-03-03 00:00:00"): (1, 2),
+                        ("expense", "2024-03-04 00:00:00"): (1, 2), ("revenue", "2024-03-02 00:00:00"): (1, 0)}
+
+    run(jobs.start_on_time_totals(export_stream(spark, folders["landing"]), line_stream(spark, folders["landing"]),
+                                  known, folders["out"] + "/on_time", folders["checkpoint"] + "/on_time"))
+    days = {(r.ledger, str(r.day)): (r.on_time_exports, r.late_exports, r.lines, r.total)
+            for r in jobs.read_latest(spark, folders["out"] + "/on_time", jobs.ON_TIME_SCHEMA).collect()}
+    assert days == {("revenue", "2024-03-01"): (2, 0, 6, Decimal("3005.50")),
+                    ("expense", "2024-03-01"): (0, 1, 0, None)}
