@@ -19,6 +19,11 @@ def build_session(master: str = "local[*]", app: str = "ledgerflow",
     and turns small joins into broadcasts at run time, so the plans need no
     hand-placed hints.  Timestamps are zone-free (TIMESTAMP_NTZ) in the data;
     the session zone is pinned to UTC so nothing shifts them.
+
+    ``shuffle_partitions`` suits a laptop.  On a cluster, start from the
+    ledger bytes divided by about 128 MB (the size AQE then coalesces
+    toward) so the silver shuffle's partitions fit in executor memory; the
+    jobs read the value from the session and set nothing themselves.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
