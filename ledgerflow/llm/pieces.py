@@ -7,23 +7,33 @@ backpointer per position.  Only positions within the longest piece can still
 be reached; ids are committed as soon as the paths from all of those meet in
 one boundary.  Memory is therefore bounded by the longest piece, whatever the
 length of the text.  All paths also meet at the start of a word and around a
-character that no longer piece holds, so the ids of recent words are remembered.
+character that no longer piece holds.  Between such places texts repeat each
+other a lot, so the backpointers of recent word beginnings are remembered.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+#: How pieces write a blank.
 SPACE = "▁"
-#: Words and pairs of pieces that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+
+
+def _code(piece_id: int) -> bytes:
+    return np.int32(piece_id).tobytes()
+
+
+#: Words, word beginnings and pairs of pieces that a worker remembers before it lets old ones go.
+REMEMBERED = 400_000
+#: Longer words are not remembered.
+SHORT = 48
 
 
 class PieceModel:
@@ -32,24 +42,28 @@ class PieceModel:
     def __init__(self, model: bytes):
         library = SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
-        self.text = [library.id_to_piece(i) for i in range(size)]
-        self.byte_id = {int(self.text[i][3:5], 16): i for i in range(size) if library.is_byte(i)}
-        self.id_byte = {i: b for b, i in self.byte_id.items()}
-        self.silent = {i for i in range(size) if library.is_control(i)}
-        self.unknown = library.unk_id()
-        self.score = {self.text[i]: library.get_score(i) for i in range(size)
-                      if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
-        if any(SPACE in p.lstrip(SPACE) or len(p) - len(p.lstrip(SPACE)) > 1 and p.strip(SPACE) for p in self.score):
+        text = [library.id_to_piece(i).replace(SPACE, " ") for i in range(size)]
+        byte_of = {i: int(text[i][3:5], 16) for i in range(size) if library.is_byte(i)}
+        self.byte_code = {b: _code(i) for i, b in byte_of.items()}
+        self.unknown = _code(library.unk_id())
+        self.content = [bytes((byte_of[i],)) if i in byte_of else b"" if library.is_control(i) else text[i].encode("utf-8")
+                        for i in range(size)]
+        named = {i: text[i] for i in range(size)
+                 if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
+        self.score = {p: library.get_score(i) for i, p in named.items()}
+        self.code = {p: _code(i) for i, p in named.items()}
+        if any(" " in p.lstrip(" ") or p.startswith("  ") and p.strip(" ") for p in self.score):
             raise ValueError("a piece of this model spans the start of a word")
-        self.ids = {p: i for i, p in enumerate(self.text) if p in self.score}
         self.longest = max(map(len, self.score))
         self.reach: dict[str, int] = {}  # the longest piece that ends in these three characters
         for piece in self.score:
             self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
         self.pairs = {pair for p in self.score for pair in zip(p, p[1:])}
-        joined = re.escape("".join(sorted({c for p in self.score if len(p) > 1 for c in p} - {SPACE})))
-        self.split = re.compile(f"{SPACE}*[{joined}]+|{SPACE}+|[^{joined}{SPACE}]").findall
-        self.words: dict[str, array] = {}
+        joined = re.escape("".join(sorted({c for p in self.score if len(p) > 1 for c in p} - {" "})))
+        self.split = re.compile(f" *[{joined}]+| +|[^{joined} ]").findall
+        self.words: dict[str, bytes] = {}  # the coded ids of recent words
+        self.older: dict[str, bytes] = {}  # those of the words before them
+        self.ends: dict[str, str] = {"": ""}  # the piece that ends each known beginning of a word
         self.apart: dict[tuple[str, str], bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -66,81 +80,83 @@ class PieceModel:
         self.apart[left, right] = parts == [left, right]
         return parts == [left, right]
 
-    def _segments(self, text: str) -> Iterator[list[str]]:
-        """The pieces of a text in order, in lists given out once no later text can change them."""
-        last: dict[int, str] = {0: ""}  # the piece that ends at each reachable boundary
-        start = 0  # everything before it is given out
-        score, reach, apart, length, window = self.score, self.reach.get, self.apart.get, len(text), 2 * self.longest
-        for end in range(1, length + 1):
-            begin = end - reach(text[end - 3:end], 2) if end > 3 else 0
-            for begin in range(begin if begin > start else start, end):
-                piece = text[begin:end]
-                if (piece in score or end - begin == 1) and begin in last:
-                    before = last[begin]
-                    near = apart((before, piece)) if before else True
-                    if near or near is None and self._stay_apart(before, piece):
-                        last[end] = piece
-                        break
-            if end == length or end - start >= window:
+    def _last_piece(self, text: str, start: int, end: int, before: Callable[[int], str]) -> str:
+        """The last piece of the text up to ``end``; ``before`` gives that of earlier places from ``start`` on."""
+        for begin in range(max(start, end - self.reach.get(text[max(0, end - 3):end], 2)), end):
+            piece = text[begin:end]
+            if piece in self.score or end - begin == 1:
+                left = before(begin)
+                near = self.apart.get((left, piece)) if left else True
+                if near or near is None and self._stay_apart(left, piece):
+                    return piece
+        raise ValueError(f"no piece of the model ends {text[start:end]!r}")
+
+    def _stream(self, text: str) -> Iterator[str]:
+        """The pieces of a text, given out once no later text can change them."""
+        last, start = {0: ""}, 0  # everything before the start is given out
+        for end in range(1, len(text) + 1):
+            last[end] = self._last_piece(text, start, end, last.__getitem__)
+            if end == len(text) or end - start >= 2 * self.longest:
                 paths = []
-                for at in [end] if end == length else [p for p in last if p > end - self.longest]:
+                for at in [end] if end == len(text) else range(end - self.longest + 1, end + 1):
                     path = [at]
                     while at > start:
                         at -= len(last[at])
                         path.append(at)
                     paths.append(path)
                 meet = max(set(paths[0]).intersection(*paths[1:]))
-                yield [last[p] for p in reversed(paths[0]) if start < p <= meet]
+                yield from (last[p] for p in reversed(paths[0]) if start < p <= meet)
                 start = meet
                 last = {p: piece for p, piece in last.items() if p >= start}
 
-    def _parts(self, word: str) -> Iterator[str]:
+    def _word(self, text: str) -> list[str]:
+        """The pieces of a short text, from the remembered backpointers of its beginnings."""
+        ends, known = self.ends, len(text)
+        while text[:known] not in ends:
+            known -= 1
+        if known < len(text) and len(ends) > REMEMBERED:
+            ends.clear()
+            ends[""], known = "", 0
+        for end in range(known + 1, len(text) + 1):
+            ends[text[:end]] = self._last_piece(text, 0, end, lambda begin: ends[text[:begin]])
+        pieces = []
+        while text:
+            pieces.append(ends[text])
+            text = text[:-len(pieces[-1])]
+        return pieces[::-1]
+
+    def _parts(self, word: str) -> list[str]:
         """The word cut between neighbouring characters that no piece holds together."""
-        start = 0
-        for i, pair in enumerate(zip(word, word[1:]), 1):
-            if pair not in self.pairs:
-                yield word[start:i]
-                start = i
-        yield word[start:]
-
-    def _ids(self, part: str) -> array:
-        ids = self.words.get(part)
+        cuts = [0, *(i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.pairs), len(word)]
+        return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def _coded(self, word: str) -> bytes:
+        """The coded ids of a word that is not among the recent ones."""
+        ids = self.older.get(word)
         if ids is None:
-            ids = array("i")
-            for piece in (p for settled in self._segments(part) for p in settled):
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                elif self.byte_id:
-                    ids.extend(self.byte_id[b] for b in piece.encode("utf-8"))
-                else:
-                    ids.append(self.unknown)
-            self._remember(part, ids)
+            pieces = [p for part in self._parts(word) for p in (self._word(part) if len(part) <= SHORT else self._stream(part))]
+            ids = b"".join([self.code.get(p) or self._fallback(p) for p in pieces])
+        if len(word) <= SHORT:
+            if len(self.words) >= REMEMBERED:
+                self.older, self.words = self.words, {}
+            self.words[word] = ids
         return ids
 
-    def _remember(self, word: str, ids: array) -> None:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(word) <= 64:
-            self.words[word] = ids
+    def _fallback(self, character: str) -> bytes:
+        return b"".join(self.byte_code[b] for b in character.encode("utf-8")) if self.byte_code else self.unknown
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of one text; empty text has none."""
-        out = array("i")
-        for word in self.split(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = self.words.get(word)
-            if ids is None:
-                ids = array("i")
-                for part in self._parts(word):
-                    ids.extend(self._ids(part))
-                self._remember(word, ids)
-            out.extend(ids)
-        return out
-
-    def decode(self, ids) -> str:
+        known = self.words.get
+        words = self.split(" " + text.replace(SPACE, " ")) if text else []
+        out = list(map(known, words))
+        if None in out:
+            out = [ids or self.words.get(word) or self._coded(word) for ids, word in zip(out, words)]
+        return np.frombuffer(b"".join(out), np.int32)
+
+    def decode(self, ids: list[int]) -> str:
         """The text of the ids: bytes are joined into characters and the leading blank goes."""
-        data = b"".join(bytes((self.id_byte[i],)) if i in self.id_byte else
-                        b"" if i in self.silent else self.text[i].encode("utf-8") for i in ids)
-        return data.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+        return b"".join(map(self.content.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 _models: dict[int, PieceModel] = {}
@@ -162,15 +178,25 @@ def _shared_model(spark: SparkSession, model_file: str):
 
 
 def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
-    """The documents with ``piece_ids`` added: the ids of the whole text, none for a NULL or empty one."""
+    """The documents with ``piece_ids`` and ``restored`` added.
+
+    ``piece_ids`` are the ids of the whole text, none for a NULL or empty one.
+    ``restored`` tells whether decoding them gives the text back exactly; a
+    text that holds the model's own blank sign does not.  Columns that already
+    have one of the names are replaced.
+    """
     model = _shared_model(spark, model_file)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield texts.map(model().encode)
+            for at in range(0, len(texts), 512):
+                part = texts.iloc[at:at + 512]
+                ids = [model().encode(t) for t in part]
+                yield pd.DataFrame({"piece_ids": ids, "restored": [model().decode(i.tolist()) == t for i, t in zip(ids, part)]})
 
-    return docs.withColumn("piece_ids", ids(F.coalesce("text", F.lit(""))))
+    found = docs.drop("piece_ids", "restored").withColumn("_coded", coded(F.coalesce("text", F.lit(""))))
+    return found.select("*", "_coded.*").drop("_coded")
 
 
 def decode(spark: SparkSession, encoded: DataFrame, model_file: str, into: str = "decoded") -> DataFrame:

@@ -30,10 +30,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back exactly."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = pieces.decode(spark, pieces.encode(spark, read_table(spark, root, "documents"), model), model)
-    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    coded = pieces.encode(spark, read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "restored")
 
 
 def held_out(doc_id: str = "doc_id"):
