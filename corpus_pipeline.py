@@ -45,10 +45,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str)
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = pieces.decode(spark, pieces.encode(spark, docs, model), model)
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "text", "piece_ids", restored.alias("restored"))
+    coded = pieces.encode(spark, docs, tokenizer_file("piece_bpe_32k.model"))
+    return coded.select("doc_id", "text", "piece_ids", "restored")
 
 
 STAGES = [
