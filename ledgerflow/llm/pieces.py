@@ -31,7 +31,7 @@ def _code(piece_id: int) -> bytes:
 
 
 #: Words, word beginnings and pairs of pieces that a worker remembers before it lets old ones go.
-REMEMBERED = 400_000
+REMEMBERED, BEGINNINGS = 400_000, 700_000
 #: Longer words are not remembered.
 SHORT = 48
 
@@ -63,7 +63,8 @@ class PieceModel:
         self.split = re.compile(f" *[{joined}]+| +|[^{joined} ]").findall
         self.words: dict[str, bytes] = {}  # the coded ids of recent words
         self.older: dict[str, bytes] = {}  # those of the words before them
-        self.ends: dict[str, str] = {"": ""}  # the piece that ends each known beginning of a word
+        #: The last piece of each known beginning of a word, and all its coded ids.
+        self.ends: dict[str, tuple[str, bytes]] = {"": ("", b"")}
         self.apart: dict[tuple[str, str], bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -109,21 +110,18 @@ class PieceModel:
                 start = meet
                 last = {p: piece for p, piece in last.items() if p >= start}
 
-    def _word(self, text: str) -> list[str]:
-        """The pieces of a short text, from the remembered backpointers of its beginnings."""
+    def _word(self, text: str) -> bytes:
+        """The coded ids of a short text, from its longest remembered beginning on."""
         ends, known = self.ends, len(text)
         while text[:known] not in ends:
             known -= 1
-        if known < len(text) and len(ends) > REMEMBERED:
+        if known < len(text) and len(ends) > BEGINNINGS:
             ends.clear()
-            ends[""], known = "", 0
+            ends[""], known = ("", b""), 0
         for end in range(known + 1, len(text) + 1):
-            ends[text[:end]] = self._last_piece(text, 0, end, lambda begin: ends[text[:begin]])
-        pieces = []
-        while text:
-            pieces.append(ends[text])
-            text = text[:-len(pieces[-1])]
-        return pieces[::-1]
+            piece = self._last_piece(text, 0, end, lambda begin: ends[text[:begin]][0])
+            ends[text[:end]] = piece, ends[text[:end - len(piece)]][1] + (self.code.get(piece) or self._fallback(piece))
+        return ends[text][1]
 
     def _parts(self, word: str) -> list[str]:
         """The word cut between neighbouring characters that no piece holds together."""
@@ -134,14 +132,16 @@ class PieceModel:
         """The coded ids of a word that is not among the recent ones."""
         ids = self.older.get(word)
         if ids is None:
-            pieces = [p for part in self._parts(word) for p in (self._word(part) if len(part) <= SHORT else self._stream(part))]
-            ids = b"".join([self.code.get(p) or self._fallback(p) for p in pieces])
+            ids = b"".join([self._word(part) if len(part) <= SHORT else self._long(part) for part in self._parts(word)])
         if len(word) <= SHORT:
             if len(self.words) >= REMEMBERED:
                 self.older, self.words = self.words, {}
             self.words[word] = ids
         return ids
 
+    def _long(self, text: str) -> bytes:
+        return b"".join([self.code.get(piece) or self._fallback(piece) for piece in self._stream(text)])
+
     def _fallback(self, character: str) -> bytes:
         return b"".join(self.byte_code[b] for b in character.encode("utf-8")) if self.byte_code else self.unknown
 
@@ -150,8 +150,8 @@ class PieceModel:
         known = self.words.get
         words = self.split(" " + text.replace(SPACE, " ")) if text else []
         out = list(map(known, words))
-        if None in out:
-            out = [ids or self.words.get(word) or self._coded(word) for ids, word in zip(out, words)]
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            out[i] = self.words.get(words[i]) or self._coded(words[i])
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: list[int]) -> str:
