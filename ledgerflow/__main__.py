@@ -48,6 +48,7 @@ def main(argv=None) -> int:
     r.add_argument("--jdbc-url")
     r.add_argument("--jdbc-user")
     r.add_argument("--snapshot-id")
+    r.add_argument("--csv", metavar="FOLDER", help="read the delivered CSV files there instead of the line tables")
     one = sub.add_parser("run")
     one.add_argument("name")
     one.add_argument("landing")
@@ -74,7 +75,8 @@ def main(argv=None) -> int:
     else:
         props = {"user": args.jdbc_user or "", "password": os.environ.get("LEDGERFLOW_JDBC_PASSWORD", "")}
         store = JdbcStore(spark, args.jdbc_url, props)
-    daily_refresh(spark, args.landing, args.output, args.backups, store, args.snapshot_id)
+    daily_refresh(spark, args.landing, args.output, args.backups, store, args.snapshot_id,
+                  csv_landing=args.csv)
     return 0
 
 

@@ -22,7 +22,7 @@ from ledgerflow.ledgers import AMOUNT_TYPE
 # (or a bare fraction), optional exponent.  ASCII digits only.
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special floating-point spellings accepted when reading amounts as DOUBLE.
-FLOAT_SPECIAL = r"^[+-]?(?i)(nan|inf|infinity)$"
+FLOAT_SPECIAL = r"^(NaN|[+-]?Infinity)$"
 
 
 def normalize_number(c: Column | str) -> Column:

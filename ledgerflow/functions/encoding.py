@@ -25,7 +25,8 @@ _UTF8_SEQUENCE = (
     r"|[\xF1-\xF3][\x80-\xBF]{3}"
     r"|\xF4[\x80-\x8F][\x80-\xBF]{2}"
 )
-VALID_UTF8_BYTES = rf"^(?:{_UTF8_SEQUENCE})*$"
+# The possessive repeat takes a text of any length without recursion.
+VALID_UTF8_BYTES = rf"\A(?:{_UTF8_SEQUENCE})*+\z"
 HAS_HIGH_BYTE = r"[\x80-\xFF]"
 
 

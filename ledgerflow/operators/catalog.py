@@ -23,23 +23,14 @@ def keyed_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def with_catalog(df: DataFrame, catalog: DataFrame, text_col: str = "funding_source") -> DataFrame:
-    """Add ``source_code`` and ``category`` of the catalog entry a text refers to."""
-    keyed = df.withColumn("code_key", source_code_key(text_col))
-    return keyed.join(keyed_catalog(catalog), "code_key", "left").drop("code_key")
-
+    """Add ``source_code`` and ``category`` of the catalog entry a text refers to.
 
-def with_catalog_per_text(df: DataFrame, catalog: DataFrame,
-                          text_col: str = "funding_source") -> DataFrame:
-    """:func:`with_catalog` for frames with many rows per source text, such as lines.
-
-    The code is read once per distinct text (a few hundred spellings, however
-    many lines) and the small mapping is joined back on the text, which Spark
-    broadcasts once its size is known, instead of running two regular
-    expressions on every line.
+    Rows are matched by the code their text starts with.  Only the catalog
+    moves while it is small enough to broadcast, so no source text, however
+    common, gathers its lines in one task.
     """
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    mapping = with_catalog(texts, catalog, "_text")
-    return df.join(mapping, df[text_col] == mapping["_text"], "left").drop("_text")
+    keyed = df.withColumn("code_key", source_code_key(text_col))
+    return keyed.join(keyed_catalog(catalog), "code_key", "left").drop("code_key")
 
 
 def canonical_sources(texts: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -100,9 +100,3 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
 def rejected_amounts(lines: DataFrame) -> DataFrame:
     """Lines whose amount text is present but cannot be read as an amount."""
     return lines.where(clean_text("amount").isNotNull() & parse_amount("amount").isNull())
-
-
-def accepted_amounts(lines: DataFrame) -> DataFrame:
-    """The complement of :func:`rejected_amounts`: readable or missing amounts."""
-    return lines.where(clean_text("amount").isNull() | parse_amount("amount").isNotNull())
-

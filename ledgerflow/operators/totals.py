@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.ledgers import EXPENSE, REVENUE, TOTAL_TYPE
+from ledgerflow.operators.sequence import with_position
 
 
 def totals_by(df: DataFrame, keys, amount: str = "amount", total: str = "total") -> DataFrame:
@@ -36,15 +37,19 @@ def sort_totals(gold: DataFrame) -> DataFrame:
 
     Ties are broken by funding source, NULL last, so the order is stable.
     """
-    w = Window.partitionBy("ledger").orderBy(*_gold_order())
-    return gold.select("ledger", F.row_number().over(w).alias("position"),
-                       "funding_source", "total")
+    ranked = with_position(gold.select("ledger", "funding_source", "total"), "ledger", _gold_order(), "total")
+    return ranked.select("ledger", "position", "funding_source", "total")
 
 
 def top_totals(gold: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of :func:`sort_totals` that have a total."""
-    ranked = sort_totals(gold.where(F.col("total").isNotNull()))
-    return ranked.where(F.col("position") <= n)
+    """The first ``n`` rows of :func:`sort_totals` that have a total.
+
+    The limit on the rank lets each task drop all but its own first ``n`` rows
+    before they are shuffled.
+    """
+    place = F.row_number().over(Window.partitionBy("ledger").orderBy(*_gold_order()))
+    ranked = gold.where(F.col("total").isNotNull()).withColumn("position", place)
+    return ranked.where(F.col("position") <= n).select("ledger", "position", "funding_source", "total")
 
 
 def source_share(gold: DataFrame) -> DataFrame:
@@ -60,18 +65,13 @@ def pareto(gold: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The fewest largest positive totals that reach ``threshold`` of the positive sum."""
     positive = gold.where(F.col("total") > 0)
     ledger_sum = positive.groupBy("ledger").agg(F.sum("total").alias("positive_total"))
-    w = Window.partitionBy("ledger").orderBy(*_gold_order())
-    running = (positive.join(ledger_sum, "ledger")
-               .withColumn("position", F.row_number().over(w))
-               .withColumn("cumulative_share",
-                           F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                           .cast("double") / F.col("positive_total").cast("double")))
+    ranked = with_position(positive.select("ledger", "funding_source", "total"), "ledger", _gold_order(), "total")
+    share = F.col("running").cast("double") / F.col("positive_total").cast("double")
     # Keep rows up to and including the first that reaches the threshold:
     # the share reached before this row is still below it.
-    before = F.lag("cumulative_share", 1, 0.0).over(w)
-    return (running.withColumn("before", before)
-            .where(F.col("before") < threshold)
-            .select("ledger", "position", "funding_source", "total", "cumulative_share"))
+    before = (F.col("running") - F.col("total")).cast("double") / F.col("positive_total").cast("double")
+    return (ranked.join(ledger_sum, "ledger").where(before < threshold)
+            .select("ledger", "position", "funding_source", "total", share.alias("cumulative_share")))
 
 
 def headline(silver: DataFrame) -> DataFrame:

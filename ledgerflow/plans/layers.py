@@ -2,8 +2,7 @@
 
 ``bronze``, ``silver`` and ``gold`` build each layer as one lazy plan
 straight from the landing tables; analyses use them so Catalyst sees the
-whole pipeline at once (the empty-row filter sits below the shuffle, only
-the needed columns are read).  ``run_bronze_layer``, ``run_silver_layer``
+whole pipeline at once and reads only the needed columns.  ``run_bronze_layer``, ``run_silver_layer``
 and ``run_gold_layer`` are the stored pipeline: each writes its layer and
 the next one reads it back, as a daily refresh does.
 """
@@ -78,16 +77,20 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str,
     return counts
 
 
-def run_bronze_from_csv(spark: SparkSession, landing: str, exports: DataFrame, output: str) -> None:
+def run_bronze_from_csv(spark: SparkSession, landing: str, exports: DataFrame, output: str,
+                        quarantine_root: str | None = None) -> None:
     """Delivered CSV files to one bronze table per ledger.
 
     ``exports`` holds the delivery records (``budget_exports`` rows) of the
     files under ``landing``.  Every export's amount header must identify its
     amount column; the run fails before writing anything otherwise, rather
-    than guess which column holds the amounts.
+    than guess which column holds the amounts.  ``quarantine_root``, the folder
+    of the catalog and delivery records, asks for the quarantine tables too.
     """
     require_valid_headers(exports)
     lines = read_export_files(spark, landing)
+    if quarantine_root:
+        write_quarantine(spark, quarantine_root, output, lines)
     for ledger in LEDGERS:
         write_layer(bronze_rows(lines.where(lines.ledger == ledger)), output, "bronze", ledger)
 

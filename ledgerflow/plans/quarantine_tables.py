@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import exports as ex
-from ledgerflow.operators.catalog import with_catalog_per_text
+from ledgerflow.operators.catalog import with_catalog
 from ledgerflow.functions.amounts import parse_amount
 from ledgerflow.session import join
 from ledgerflow.sources.landing import read_all_lines, read_catalog, read_exports
@@ -36,13 +36,13 @@ def quarantine_path(output: str, name: str) -> str:
 def unknown_source_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines whose cleaned source is given but matches no catalog entry."""
     given = lines.where(clean_text("funding_source").isNotNull())
-    matched = with_catalog_per_text(given, catalog)
+    matched = with_catalog(given, catalog)
     return matched.where(F.col("source_code").isNull()).drop("source_code", "category")
 
 
 def held_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every line that needs attention, once per reason, in one pass over the lines."""
-    matched = with_catalog_per_text(lines, catalog)
+    matched = with_catalog(lines, catalog)
     rejected = clean_text("amount").isNotNull() & parse_amount("amount").isNull()
     unknown = clean_text("funding_source").isNotNull() & F.col("source_code").isNull()
     reasons = F.array_compact(F.array(F.when(rejected, F.lit("amount_rejects")),
@@ -50,13 +50,14 @@ def held_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return (matched.select(*lines.columns, F.explode(reasons).alias("reason")))
 
 
-def write_quarantine(spark: SparkSession, root: str, output: str) -> None:
+def write_quarantine(spark: SparkSession, root: str, output: str, lines: DataFrame | None = None) -> None:
     """Rewrite the quarantine tables: held lines by reason, and short exports.
 
     The held lines come from one scan of the lines, partitioned by reason;
-    the line-count check reads only the export ids.
+    the line-count check reads only the export ids.  ``lines`` replaces the
+    raw lines under ``root`` when they were delivered another way.
     """
-    lines = read_all_lines(spark, root)
+    lines = read_all_lines(spark, root) if lines is None else lines
     (held_lines(lines, read_catalog(spark, root)).write.mode("overwrite").partitionBy("reason")
      .option("compression", "zstd").parquet(quarantine_path(output, "lines")))
     (ex.line_count_mismatch(read_exports(spark, root), lines).write.mode("overwrite")

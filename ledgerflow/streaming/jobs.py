@@ -6,18 +6,18 @@ by batch id and rewritten whole when a batch is replayed, which makes the
 output exactly-once.
 
 * :func:`start_bronze_ingest` appends bronze rows to a Parquet sink.
-* :func:`start_source_totals` keeps per-source totals over silver rows.
-  Lines of one export arrive together, so deduplicating inside a batch is
-  the silver rule; each batch's per-source sums are stored under its batch
-  id and folded into the previous totals, and the updated totals are
-  published after every batch.
+* :func:`start_source_totals` keeps per-source totals over silver rows.  The
+  stream remembers the rows it has seen, so a line repeated in a later file of
+  its export counts once; each batch's per-source sums are folded into the
+  totals of the batch before it and published under its batch id.
 * :func:`start_daily_arrivals` counts exports and lines per ledger and
   arrival day, a tumbling one-day window on ``received_at``.
 * :func:`start_on_time_totals` totals each export day, counting files that
   land more than two days after the day ends apart as late.
 
-The last two keep one small state row per ledger and day and publish the
-complete table after each batch.
+The last two keep one small state row per export, filled by its record and by
+its lines in whichever order they land, and publish the complete table after
+each batch.
 """
 
 from __future__ import annotations
@@ -33,17 +33,14 @@ from ledgerflow.session import join
 from ledgerflow.sources import hadoop
 
 
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(n.split("=", 1)[1]) for n in hadoop.list_dirs(spark, folder)
-                  if n.startswith("batch_id=") and hadoop.exists(spark, join(folder, n, "_SUCCESS")))
-
-
 def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The most recent complete table published under ``folder``."""
-    batches = _batches(spark, folder)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(join(folder, f"batch_id={batches[-1]}"))
+    ids = sorted((int(n.split("=", 1)[1]) for n in hadoop.list_dirs(spark, folder) if n.startswith("batch_id=")), reverse=True)
+    for batch_id in ids:
+        path = join(folder, f"batch_id={batch_id}")
+        if hadoop.exists(spark, join(path, "_SUCCESS")):
+            return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 def start_bronze_ingest(lines: DataFrame, sink: str, checkpoint: str,
@@ -59,26 +56,26 @@ TOTALS_SCHEMA = "ledger string, funding_source string, amount_sum decimal(38,2),
 
 def start_source_totals(lines: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Per-source totals over silver rows, republished after each batch."""
-    deltas, totals = join(out, "deltas"), join(out, "totals")
+    """Per-source totals over silver rows, republished after each batch.
+
+    The state holds one key per distinct bronze row, spread over the shuffle
+    partitions; keep it in RocksDB when it outgrows the executors' memory.
+    """
+    totals = join(out, "totals")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = (silver_rows(bronze_rows(batch))
-                 .groupBy("ledger", "funding_source")
+        fresh = (silver_rows(batch).groupBy("ledger", "funding_source")
                  .agg(F.sum("amount").cast("decimal(38,2)").alias("amount_sum"),
                       F.count("amount").alias("amounts")))
-        delta.write.mode("overwrite").parquet(join(deltas, f"batch_id={batch_id}"))
-        earlier = [b for b in _batches(spark, totals) if b < batch_id]
-        prev = (spark.read.schema(TOTALS_SCHEMA).parquet(join(totals, f"batch_id={earlier[-1]}"))
-                if earlier else spark.createDataFrame([], TOTALS_SCHEMA))
-        fresh = spark.read.schema(TOTALS_SCHEMA).parquet(join(deltas, f"batch_id={batch_id}"))
+        prev = (spark.read.schema(TOTALS_SCHEMA).parquet(join(totals, f"batch_id={batch_id - 1}"))
+                if batch_id else spark.createDataFrame([], TOTALS_SCHEMA))
         merged = (prev.unionByName(fresh).groupBy("ledger", "funding_source")
                   .agg(F.sum("amount_sum").cast("decimal(38,2)").alias("amount_sum"),
                        F.sum("amounts").alias("amounts")))
         merged.write.mode("overwrite").parquet(join(totals, f"batch_id={batch_id}"))
 
-    writer = lines.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = bronze_rows(lines).dropDuplicates().writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -89,9 +86,21 @@ def read_source_totals(spark: SparkSession, out: str) -> DataFrame:
                          F.when(F.col("amounts") > 0, F.col("amount_sum")).cast(TOTAL_TYPE).alias("total"))
 
 
-def _publish_complete(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _per_export(exports: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per export: its record's dates and how much its lines hold, whichever landed so far."""
+    records = exports.select("ledger", "export_id", "exported_at", "received_at",
+                             F.lit(0).cast("long").alias("n"), F.lit(None).cast("decimal(18,2)").alias("v"))
+    no_time = F.lit(None).cast("timestamp_ntz")
+    counted = lines.select("ledger", "export_id", no_time.alias("exported_at"), no_time.alias("received_at"),
+                           F.lit(1).cast("long").alias("n"), parse_amount("amount").alias("v"))
+    return records.unionByName(counted).groupBy("ledger", "export_id").agg(
+        F.max("exported_at").alias("exported_at"), F.max("received_at").alias("received_at"),
+        F.sum("n").alias("n"), F.sum("v").alias("v"))
+
+
+def _publish_complete(df: DataFrame, summarise, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join(out, f"batch_id={batch_id}"))
+        summarise(batch).write.mode("overwrite").parquet(join(out, f"batch_id={batch_id}"))
 
     writer = (df.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -99,34 +108,27 @@ def _publish_complete(df: DataFrame, out: str, checkpoint: str, available_now: b
     return writer.start()
 
 
-def start_daily_arrivals(exports: DataFrame, lines: DataFrame, known_exports: DataFrame,
-                         out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Exports and lines landing per ledger and arrival day.
-
-    The export stream counts exports; the line stream takes each line's
-    arrival time from the export records (a stream-static join) and counts
-    lines.  Both feed one aggregation keyed by ledger and day.
-    """
-    day = F.date_trunc("day", F.col("received_at")).cast("timestamp_ntz")
-    from_exports = exports.select("ledger", day.alias("window_start"),
-                                  F.lit(1).cast("long").alias("e"), F.lit(0).cast("long").alias("n"))
-    arrivals = known_exports.select("ledger", "export_id", "received_at")
-    from_lines = (lines.select("ledger", "export_id").join(arrivals, ["ledger", "export_id"])
-                  .select("ledger", day.alias("window_start"),
-                          F.lit(0).cast("long").alias("e"), F.lit(1).cast("long").alias("n")))
-    counts = (from_exports.unionByName(from_lines).groupBy("ledger", "window_start")
-              .agg(F.sum("e").alias("exports"), F.sum("n").alias("lines")))
-    return _publish_complete(counts, out, checkpoint, available_now)
-
-
 ARRIVALS_SCHEMA = "ledger string, window_start timestamp_ntz, exports bigint, lines bigint"
 ON_TIME_SCHEMA = ("ledger string, day date, on_time_exports bigint, late_exports bigint, "
                   "lines bigint, total decimal(28,2)")
 
 
-def start_on_time_totals(exports: DataFrame, lines: DataFrame, known_exports: DataFrame,
-                         out: str, checkpoint: str, grace_days: int = 2,
+def start_daily_arrivals(exports: DataFrame, lines: DataFrame, out: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Exports and lines landing per ledger and arrival day.
+
+    Lines whose export record has not landed yet are kept and counted once it has.
+    """
+    def by_day(found: DataFrame) -> DataFrame:
+        day = F.date_trunc("day", F.col("received_at")).cast("timestamp_ntz")
+        return (found.where(F.col("received_at").isNotNull()).groupBy("ledger", day.alias("window_start"))
+                .agg(F.count("*").alias("exports"), F.sum("n").alias("lines")))
+
+    return _publish_complete(_per_export(exports, lines), by_day, out, checkpoint, available_now)
+
+
+def start_on_time_totals(exports: DataFrame, lines: DataFrame, out: str, checkpoint: str,
+                         grace_days: int = 2, available_now: bool = True) -> StreamingQuery:
     """Daily totals by export day; files landing after the day's grace period count apart.
 
     An export is late when it lands after ``day + 1 + grace_days`` at 00:00,
@@ -135,23 +137,13 @@ def start_on_time_totals(exports: DataFrame, lines: DataFrame, known_exports: Da
     boundaries; a day's on-time figures are final once files landing after
     its close are all that can still arrive.
     """
-    def day_and_late(df: DataFrame) -> DataFrame:
-        d = F.to_date("exported_at")
-        close = F.date_add(d, 1 + grace_days).cast("timestamp_ntz")
-        return df.where(F.col("exported_at").isNotNull()).select(
-            "*", d.alias("day"), (F.col("received_at") > close).alias("late"))
-
-    from_exports = day_and_late(exports).select(
-        "ledger", "day",
-        F.when(~F.col("late"), 1).otherwise(0).cast("long").alias("on_time"),
-        F.when(F.col("late"), 1).otherwise(0).cast("long").alias("late_n"),
-        F.lit(0).cast("long").alias("n"), F.lit(None).cast("decimal(18,2)").alias("v"))
-    meta = day_and_late(known_exports.select("ledger", "export_id", "exported_at", "received_at"))
-    on_time_lines = (lines.join(meta.where(~F.col("late")), ["ledger", "export_id"])
-                     .select("ledger", "day", F.lit(0).cast("long").alias("on_time"),
-                             F.lit(0).cast("long").alias("late_n"), F.lit(1).cast("long").alias("n"),
-                             parse_amount("amount").alias("v")))
-    totals = (from_exports.unionByName(on_time_lines).groupBy("ledger", "day")
-              .agg(F.sum("on_time").alias("on_time_exports"), F.sum("late_n").alias("late_exports"),
-                   F.sum("n").alias("lines"), F.sum("v").cast(TOTAL_TYPE).alias("total")))
-    return _publish_complete(totals, out, checkpoint, available_now)
+    def by_day(found: DataFrame) -> DataFrame:
+        day = F.to_date("exported_at")
+        late = F.col("received_at") > F.date_add(day, 1 + grace_days).cast("timestamp_ntz")
+        dated = found.where(F.col("exported_at").isNotNull()).select("ledger", day.alias("day"), late.alias("late"), "n", "v")
+        return dated.groupBy("ledger", "day").agg(
+            F.count_if(~F.col("late")).alias("on_time_exports"), F.count_if("late").alias("late_exports"),
+            F.coalesce(F.sum(F.when(~F.col("late"), F.col("n"))), F.lit(0)).cast("long").alias("lines"),
+            F.sum(F.when(~F.col("late"), F.col("v"))).cast(TOTAL_TYPE).alias("total"))
+
+    return _publish_complete(_per_export(exports, lines), by_day, out, checkpoint, available_now)

@@ -37,6 +37,10 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
+#: Files are read however old they are; by default one dated a week before the newest is skipped.
+ANY_AGE = "36500d"
+
+
 def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: int = 16) -> DataFrame:
     """Raw lines of both ledgers as one stream, with a ``ledger`` column.
 
@@ -47,7 +51,7 @@ def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: i
     for ledger in ledgers:
         hadoop.mkdirs(spark, join(landing, ledger))
         s = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
-             .parquet(join(landing, ledger)))
+             .option("maxFileAge", ANY_AGE).parquet(join(landing, ledger)))
         frames.append(s.select(F.lit(ledger).alias("ledger"), "export_id", "funding_source",
                                "item", "amount", "extra"))
     out = frames[0]
@@ -60,4 +64,4 @@ def export_stream(spark: SparkSession, landing: str, max_files: int = 16) -> Dat
     """Export records as a stream."""
     hadoop.mkdirs(spark, join(landing, "exports"))
     return (spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", max_files)
-            .parquet(join(landing, "exports")))
+            .option("maxFileAge", ANY_AGE).parquet(join(landing, "exports")))

@@ -101,3 +101,10 @@ def test_repair_mojibake_matches_python(spark):
     assert got == [_python_repair(s) for s in samples]
     again = one_column(spark, [g for g in got if g], repair_mojibake)
     assert again == [None] * len(again)
+
+
+def test_mojibake_of_any_length_and_ending(spark):
+    long = "Ã§" * 50_000
+    rows = [("ação\u0085",), (long,), ("x" * 100_000,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(repair_mojibake("t")).collect()]
+    assert got == [None, "ç" * 50_000, None]

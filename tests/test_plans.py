@@ -25,6 +25,13 @@ def test_top_lines_limit_before_shuffle(spark, small_root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_lines_are_not_gathered_by_source(spark, small_root):
+    from ledgerflow.operators.catalog import with_catalog
+    from ledgerflow.sources.landing import read_all_lines, read_catalog
+    text = plan(with_catalog(read_all_lines(spark, small_root), read_catalog(spark, small_root)))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
 def test_latest_export_is_an_aggregate(spark, small_root):
     text = plan(exports.latest_export_per_entity(spark, small_root))
     assert "Window" not in text

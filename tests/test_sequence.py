@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.sequence import with_previous
+from ledgerflow.operators.sequence import with_position, with_previous
 
 
 def plain(df):
@@ -32,3 +32,24 @@ def test_hot_key_spans_slices(spark):
 def test_matches_window(spark, rows, slices):
     df = spark.createDataFrame([(k, t, f"v{t}") for k, t in rows], "k string, t int, v string")
     assert bag(with_previous(df, "k", "t", ["t", "v"], slices=slices)) == bag(plain(df))
+
+
+def test_positions_and_running_sums(spark):
+    rows = [("hot" if i % 5 else "b", i * 7919 % 1000, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, v long")
+    order = [F.col("t").desc(), F.col("v").asc()]
+    w = Window.partitionBy("k").orderBy(*order)
+    expected = df.select("k", "t", "v", F.row_number().over(w), F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    got = with_position(df, "k", order, "v", slices=7).select("k", "t", "v", "position", F.col("running").cast("long"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_many_rows_when_later_steps_drop_columns(spark):
+    """With this many rows the sampled slice bounds would differ between two computations."""
+    df = spark.range(400_000).select((F.col("id") % 3).cast("string").alias("k"), (F.col("id") * 7 % 400_009).cast("int").alias("t"),
+                                     F.col("id").cast("string").alias("v"))
+    gaps = with_previous(df, "k", "t", ["t"], slices=16).select("k", (F.col("t") - F.col("previous_t")).alias("gap"))
+    w = Window.partitionBy("k").orderBy("t")
+    plain_gaps = df.select("k", (F.col("t") - F.lag("t").over(w)).alias("gap"))
+    total = lambda g: sorted(map(tuple, g.groupBy("k").agg(F.count("gap"), F.sum("gap"), F.max("gap")).collect()))
+    assert total(gaps) == total(plain_gaps)

@@ -67,6 +67,20 @@ def test_damage_fails(spark, output, tmp_path, damage):
     assert not is_validated(spark, backups, sid)
 
 
+def test_checking_again_after_damage(spark, output, tmp_path):
+    backups = str(tmp_path / "b")
+    sid = backup_tables(spark, output, backups, "again")
+    verify_snapshot(spark, backups, sid)
+    assert is_validated(spark, backups, sid)
+    table = os.path.join(snapshot_path(backups, sid), "silver_expense")
+    part = next(f for f in os.listdir(table) if f.endswith(".parquet"))
+    os.truncate(os.path.join(table, part), 100)
+    result = verify_snapshot(spark, backups, sid)
+    assert result.count() == len(SNAPSHOT_TABLES)
+    assert verdicts(result)["silver_expense"] is False
+    assert not is_validated(spark, backups, sid)
+
+
 def test_refresh_publishes_nothing_when_validation_fails(spark, small_root, tmp_path, monkeypatch):
     import ledgerflow.plans.refresh as refresh
     store = FolderStore(spark, str(tmp_path / "serving"))
@@ -96,7 +110,7 @@ def test_refresh_quarantine(spark, small_root, tmp_path):
     rejects = read_quarantine(spark, out, "amount_rejects")
     assert rejects.count() == rejected_amounts(read_all_lines(spark, small_root)).count() > 0
     assert read_quarantine(spark, out, "unknown_sources").count() > 0
-    assert read_quarantine(spark, out, "line_count_mismatch").count() >= 0
+    assert read_quarantine(spark, out, "line_count_mismatch").count() > 0
 
 
 def test_bronze_counts_rejects_while_writing(spark, small_root, tmp_path):

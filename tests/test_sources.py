@@ -2,21 +2,11 @@
 
 import pytest
 
-from ledgerflow.sources.landing import read_all_lines, spread
+from ledgerflow.sources.landing import read_all_lines
 from ledgerflow.sources.layers import read_layer, write_layer
 
 
-def test_spread_only_when_needed(spark):
-    target = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(spark, few)
-    assert spread_out.rdd.getNumPartitions() == target
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread(spark, many) is many
-
-
-def test_spread_keeps_column_pruning(spark, small_root):
+def test_lines_keep_column_pruning(spark, small_root):
     plan = read_all_lines(spark, small_root).select("amount")._jdf.queryExecution().executedPlan().toString()
     assert "extra" not in plan and "item" not in plan
 
@@ -46,3 +36,26 @@ def test_unknown_ledger(spark, small_root):
     from ledgerflow.ledgers import spec
     with pytest.raises(ValueError):
         spec("budget")
+
+
+def test_line_breaks_survive_csv_exports_and_reports(spark, tmp_path):
+    from decimal import Decimal
+
+    from ledgerflow.sources.csv_exports import read_export_files
+    from ledgerflow.sources.reports import read_report_csv, report_lines, write_report_csv
+    folder = tmp_path / "landing" / "revenue" / "export_id=7"
+    folder.mkdir(parents=True)
+    # Made up for the test: a field with a line break, a comma and quotes.
+    (folder / "a.csv").write_text('Fonte de Recursos,Receita,Liquidado,\n"1 - A\nb, ""c""",x,"1,00",\n', encoding="latin-1")
+    got = read_export_files(spark, str(tmp_path / "landing"), ["revenue"]).collect()
+    assert [tuple(r) for r in got] == [("revenue", 7, '1 - A\nb, "c"', "x", "1,00", None)]
+    (folder / "b.csv").write_text("Fonte de Recursos,Receita,Liquidado,\n1 - A,x\n", encoding="latin-1")
+    with pytest.raises(Exception):
+        read_export_files(spark, str(tmp_path / "landing"), ["revenue"]).collect()
+
+    totals = spark.createDataFrame([(1, "1 - A\nb", Decimal("2.00")), (2, "2", None)],
+                                   "position int, funding_source string, total decimal(28,2)")
+    write_report_csv(spark, totals, str(tmp_path / "gold"), "revenue")
+    back = {(r.funding_source, r.total) for r in read_report_csv(spark, str(tmp_path / "gold"), "revenue").collect()}
+    assert back == {("1 - A\nb", Decimal("2.00")), ("2", None)}
+    assert report_lines(spark, str(tmp_path / "gold"), "revenue").count() == 4

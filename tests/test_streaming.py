@@ -111,20 +111,35 @@ EXPORT_ROWS = [
 
 
 def test_daily_arrivals_and_on_time_totals(spark, folders):
+    """The records of two exports land only after the streams have read their lines."""
     land(spark, folders["landing"], [("revenue", 1), ("revenue", 2), ("expense", 3)])
-    known = land_exports(spark, folders["landing"], EXPORT_ROWS)
-    run(jobs.start_daily_arrivals(
-        export_stream(spark, folders["landing"]),
-        line_stream(spark, folders["landing"]), known, folders["out"] + "/arrivals",
-        folders["checkpoint"] + "/arrivals"))
+    for part in (EXPORT_ROWS[:2], EXPORT_ROWS[2:]):
+        land_exports(spark, folders["landing"], part)
+        for name, start in (("arrivals", jobs.start_daily_arrivals), ("on_time", jobs.start_on_time_totals)):
+            run(start(export_stream(spark, folders["landing"]), line_stream(spark, folders["landing"]),
+                      f"{folders['out']}/{name}", f"{folders['checkpoint']}/{name}"))
     arrivals = {(r.ledger, str(r.window_start)): (r.exports, r.lines)
                 for r in jobs.read_latest(spark, folders["out"] + "/arrivals", jobs.ARRIVALS_SCHEMA).collect()}
     assert arrivals == {("revenue", "2024-03-01 00:00:00"): (1, 4), ("revenue", "2024-03-03 00:00:00"): (1, 2),
                         ("expense", "2024-03-04 00:00:00"): (1, 2), ("revenue", "2024-03-02 00:00:00"): (1, 0)}
-
-    run(jobs.start_on_time_totals(export_stream(spark, folders["landing"]), line_stream(spark, folders["landing"]),
-                                  known, folders["out"] + "/on_time", folders["checkpoint"] + "/on_time"))
     days = {(r.ledger, str(r.day)): (r.on_time_exports, r.late_exports, r.lines, r.total)
             for r in jobs.read_latest(spark, folders["out"] + "/on_time", jobs.ON_TIME_SCHEMA).collect()}
     assert days == {("revenue", "2024-03-01"): (2, 0, 6, Decimal("3005.50")),
                     ("expense", "2024-03-01"): (0, 1, 0, None)}
+
+
+def test_old_files_and_exports_split_over_batches(spark, folders):
+    """A file dated 30 days back still counts, and a line repeated in it counts once for its export."""
+    import time
+    land(spark, folders["landing"], [("revenue", 1)])
+    start = lambda: run(jobs.start_source_totals(line_stream(spark, folders["landing"], max_files=1),
+                                                 folders["out"], folders["checkpoint"]))
+    start()
+    again = os.path.join(folders["landing"], "revenue", "export_id=1", "again.parquet")
+    extra = [("001 - A", "x", "1.000,00", None), ("001 - A", "new", "7,00", None)]
+    spark.createDataFrame(extra, "funding_source string, item string, amount string, extra string").toPandas().to_parquet(again)
+    then = time.time() - 30 * 86400
+    os.utime(again, (then, then))
+    start()
+    totals = {(r.ledger, r.funding_source): r.total for r in jobs.read_source_totals(spark, folders["out"]).collect()}
+    assert totals[("revenue", "001 - A")] == Decimal("1007.00")
