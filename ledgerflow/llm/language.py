@@ -123,8 +123,8 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
 
     rows = sorted(sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, least binary").collect())
     least = np.min([np.frombuffer(r.least, np.float64) for r in rows], axis=0)
-    # A longer text is never held to less than a shorter one; half the least cosine seen leaves room for new texts.
-    floors = np.minimum.accumulate(least[::-1])[::-1] / 2
+    # A text is held to no more than longer ones are; a quarter of the least cosine seen leaves room for new texts.
+    floors = np.minimum.accumulate(least[::-1])[::-1] / 4
     floors[np.isinf(floors)] = floors[np.isfinite(floors)].max()
     return LanguageModel(idf, [r.lang for r in rows], np.stack([np.frombuffer(r.centroid, np.float32) for r in rows]), floors)
 
