@@ -79,7 +79,3 @@ def order_of(strings: list[bytes]) -> list[int]:
 
 def pack(values: list[int]) -> bytes:
     return np.array(values, np.int64).tobytes()
-
-
-def unpack(data: bytes) -> list[int]:
-    return np.frombuffer(data, np.int64).tolist()

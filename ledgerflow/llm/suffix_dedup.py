@@ -22,6 +22,7 @@ The documents are shuffled once, by parts, and all steps read that shuffle.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from ledgerflow.llm.lcp_merge import front_code, merge_runs, order_of, pack, unpack
+from ledgerflow.llm.lcp_merge import front_code, merge_runs, order_of, pack
 
 LENGTH = 50
 SEED = 16
 _WINDOW = LENGTH - SEED + 1  # places an anchor can have in a window
+#: Parts of the corpus per shuffle partition; a task holds one at a time.
+PARTS = 4
 #: Texts are searched for anchors in pieces of so many bytes, so that a long one needs little memory.
 PIECE = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -127,9 +130,9 @@ def _sorted_runs(buckets: int):
         known = [np.frombuffer(s, np.uint32).astype(np.uint64) + (np.uint64(b) << np.uint64(32))
                  for b, s in zip(shared["bucket"], shared["seeds"])]
         known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-        first_with: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
+        first_with: dict[tuple[bytes, bytes], int] = {}
         suffixes: list[list] = [[] for _ in range(buckets)]
-        repeats: list[list[int]] = [[] for _ in range(buckets)]
+        repeats = [array("q") for _ in range(buckets)]
         for row, doc, text in _texts(_numbered(docs)) if len(known) else ():
             hashed, anchor, first, end = anchors(text)
             bucket, rest = _buckets(hashed, buckets)
@@ -138,9 +141,8 @@ def _sorted_runs(buckets: int):
             for b, a, i, j in zip(*(x[there].tolist() for x in (bucket, anchor, first, end))):
                 stop = j + LENGTH - 1
                 suffix, before = text[a:stop], text[i:a]
-                owner = first_with.setdefault((suffix, before), (doc, row, i))
-                if owner[0] < doc:
-                    repeats[b] += (row, i, stop)
+                if first_with.setdefault((suffix, before), doc) < doc:
+                    repeats[b].extend((row, i, stop))
                 else:
                     suffixes[b].append((suffix, before, doc, row, i))
         out = []
@@ -149,7 +151,7 @@ def _sorted_runs(buckets: int):
                 found = [found[i] for i in order_of([f[0] for f in found])]
                 shared_bytes, sizes, rests = front_code([f[0] for f in found])
                 out.append((b, docs["_part"].iloc[0], shared_bytes, sizes, rests, bytes(len(f[1]) for f in found),
-                            b"".join(f[1] for f in found), pack([x for f in found for x in f[2:]]), pack(repeats[b])))
+                            b"".join(f[1] for f in found), pack([x for f in found for x in f[2:]]), repeats[b].tobytes()))
         return pd.DataFrame(out, columns=RUN.replace(",", "").split()[::2])
 
     return runs
@@ -191,7 +193,7 @@ def repeated_windows(group: list[tuple[int, bytes, int]]) -> Iterator[tuple[int,
 
 def _merged_repeats(runs: pd.DataFrame) -> pd.DataFrame:
     """Merge a bucket's runs and give, per part, (row, from, to) of the repeated bytes."""
-    found = {i: unpack(r) for i, r in enumerate(runs["repeats"])}
+    found = [array("q", r) for r in runs["repeats"]]
     places = [np.frombuffer(p, np.int64).reshape(-1, 3).tolist() for p in runs["places"]]
     before = [iter(_split(b, s)) for b, s in zip(runs["befores"], runs["before_sizes"])]
     taken = [iter(p) for p in places]
@@ -202,7 +204,7 @@ def _merged_repeats(runs: pd.DataFrame) -> pd.DataFrame:
         if len(group) > 1:
             for member, start, stop in repeated_windows(group):
                 run, row, at = members[member]
-                found[run] += (row, at + start, at + stop)
+                found[run].extend((row, at + start, at + stop))
         group.clear()
         members.clear()
 
@@ -213,7 +215,7 @@ def _merged_repeats(runs: pd.DataFrame) -> pd.DataFrame:
         group.append((doc, next(before[run]) + suffix, len(members)))
         members.append((run, row, at))
     close()
-    return pd.DataFrame({"part": runs["part"].to_numpy(), "repeats": [pack(found[i]) for i in range(len(runs))]})
+    return pd.DataFrame({"part": runs["part"].to_numpy(), "repeats": [f.tobytes() for f in found]})
 
 
 def _split(data: bytes, sizes: bytes) -> Iterator[bytes]:
@@ -257,13 +259,14 @@ def _whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[i
 
 def _with_spans(spark: SparkSession, docs: DataFrame, finish, added: list[StructField]) -> DataFrame:
     """Find all repeats and let ``finish`` add columns to each part's rows, given each row's spans."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS * buckets
     names = [f.name for f in added]
     dealt = docs.drop("_part", *names).withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).repartition(parts, "_part")
-    shared = (dealt.mapInPandas(_seeds(parts), "bucket long, part int, seeds binary, several binary")
+        "_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")).repartition(buckets, "_part")
+    shared = (dealt.mapInPandas(_seeds(buckets), "bucket long, part int, seeds binary, several binary")
               .groupBy("bucket").applyInPandas(_shared_seeds, "part int, bucket long, seeds binary"))
-    runs = dealt.groupBy("_part").cogroup(shared.groupBy("part")).applyInPandas(_sorted_runs(parts), RUN)
+    runs = dealt.groupBy("_part").cogroup(shared.groupBy("part")).applyInPandas(_sorted_runs(buckets), RUN)
     repeats = runs.groupBy("bucket").applyInPandas(_merged_repeats, "part int, repeats binary")
 
     def apply(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
