@@ -31,7 +31,7 @@ def _code(piece_id: int) -> bytes:
 
 
 #: Words, word beginnings and pairs of pieces that a worker remembers before it lets old ones go.
-REMEMBERED, BEGINNINGS = 300_000, 400_000
+REMEMBERED, BEGINNINGS = 200_000, 300_000
 #: Longer words are not remembered.
 SHORT = 48
 
