@@ -2,6 +2,8 @@
 
     refresh  LANDING OUTPUT BACKUPS (--store FOLDER | --jdbc-url URL [--jdbc-user U])
              run the daily refresh and publish to the serving tables
+    restore  OUTPUT BACKUPS
+             bring the layer tables back from the newest sound snapshot
     run      NAME LANDING TARGET
              run one analysis over the landing tables and write it as Parquet
     list     print the analyses ``run`` knows
@@ -16,11 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import (catalog, categories, cleaning, exports, forecast, layers, profiles,
-                              quarantine, reports, serving, snapshots)
+from ledgerflow.plans import (catalog, categories, classification, cleaning, exports, forecast, history, layers,
+                              profiles, quarantine, reports, serving, snapshots)
 
-MODULES = (reports, exports, catalog, categories, profiles, cleaning, quarantine, serving, snapshots,
-           forecast, layers)
+MODULES = (reports, exports, history, catalog, classification, categories, profiles, cleaning, quarantine, serving,
+           snapshots, forecast, layers)
 NOT_ANALYSES = {"bronze", "silver", "gold", "gold_folder", "gold_totals_by_export", "sql_of",
                 "categorised_silver", "export_dates", "forecast", "merge_serving_totals_rows"}
 
@@ -49,6 +51,9 @@ def main(argv=None) -> int:
     r.add_argument("--jdbc-user")
     r.add_argument("--snapshot-id")
     r.add_argument("--csv", metavar="FOLDER", help="read the delivered CSV files there instead of the line tables")
+    back = sub.add_parser("restore")
+    back.add_argument("output")
+    back.add_argument("backups")
     one = sub.add_parser("run")
     one.add_argument("name")
     one.add_argument("landing")
@@ -66,6 +71,9 @@ def main(argv=None) -> int:
             parser.error(f"unknown analysis {args.name!r}; see 'ledgerflow list'")
         fn(spark, args.landing).write.mode("errorifexists").parquet(args.target)
         return 0
+    if args.command == "restore":
+        snapshots.restore_tables(spark, args.output, args.backups).show(truncate=False)
+        return 0
     from ledgerflow.plans.refresh import daily_refresh
     from ledgerflow.sources.serving import FolderStore, JdbcStore
     if bool(args.store) == bool(args.jdbc_url):

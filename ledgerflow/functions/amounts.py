@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import _col, strip_controls
+from ledgerflow.functions.text import _col, clean_text, strip_controls
 from ledgerflow.ledgers import AMOUNT_TYPE
 
 # A plain decimal numeral: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  ASCII digits only.
 NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# An amount typed with the dot as decimal mark, which parsing reads too large.
+DOT_DECIMAL = r"\A[+-]?[0-9]+\.[0-9]{1,2}\z"
 # Special floating-point spellings accepted when reading amounts as DOUBLE.
 FLOAT_SPECIAL = r"^(NaN|[+-]?Infinity)$"
 
@@ -57,6 +59,11 @@ def parse_amount(c: Column | str, type_: str = AMOUNT_TYPE) -> Column:
     return parse_plain_decimal(normalize_number(c), type_)
 
 
+def is_dot_decimal(c: Column | str) -> Column:
+    """Whether an amount text uses the dot as its decimal mark (``1234.56``); false for NULL."""
+    return F.coalesce(clean_text(c).rlike(DOT_DECIMAL), F.lit(False))
+
+
 def amount_as_double(c: Column | str) -> Column:
     """Locale amount text read as DOUBLE, keeping NaN and the infinities."""
     text = normalize_number(strip_controls(c))

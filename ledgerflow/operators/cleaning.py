@@ -67,16 +67,18 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def bronze_rows(lines: DataFrame) -> DataFrame:
+def bronze_rows(lines: DataFrame, *kept: str) -> DataFrame:
     """Raw lines to bronze: cleaned text, parsed amount, unnamed column dropped.
 
-    Every line stays, including repeated and wholly empty ones.
+    Every line stays, including repeated and wholly empty ones.  Further
+    columns named in ``kept`` pass through unchanged.
     """
     return lines.select(
         "ledger", "export_id",
         clean_text("funding_source").alias("funding_source"),
         clean_text("item").alias("item"),
         parse_amount("amount").alias("amount"),
+        *kept,
     )
 
 

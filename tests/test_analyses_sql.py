@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerflow.plans import catalog, exports, profiles, quarantine
+from ledgerflow.plans import catalog, classification, exports, history, profiles, quarantine
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -27,6 +27,10 @@ CASES = [
     (profiles.nan_to_null, profiles.NAN_TO_NULL_SQL),
     (quarantine.amount_rejects, quarantine.AMOUNT_REJECTS_SQL),
     (profiles.largest_lines_per_source, profiles.LARGEST_LINES_PER_SOURCE_SQL),
+    (history.totals_history, history.TOTALS_HISTORY_SQL),
+    (history.entity_balance_over_time, history.ENTITY_BALANCE_OVER_TIME_SQL),
+    (classification.classification_totals, classification.CLASSIFICATION_TOTALS_SQL),
+    (quarantine.decimal_dot_impact, quarantine.DECIMAL_DOT_IMPACT_SQL),
 ]
 
 

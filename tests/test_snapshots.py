@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.layers import run_bronze_layer, run_gold_layer, run_silver_layer
 from ledgerflow.plans.refresh import ValidationFailed, daily_refresh
-from ledgerflow.plans.snapshots import (SNAPSHOT_TABLES, backup_tables, is_validated, read_manifest,
-                                        snapshot_path, verify_snapshot)
+from ledgerflow.plans.snapshots import (SNAPSHOT_TABLES, NoSoundSnapshot, backup_tables, is_validated, read_manifest,
+                                        restore_tables, snapshot_path, verify_snapshot)
 from ledgerflow.sources.serving import FolderStore
 
 
@@ -81,6 +81,26 @@ def test_checking_again_after_damage(spark, output, tmp_path):
     assert not is_validated(spark, backups, sid)
 
 
+def test_restore_passes_over_unsound_snapshots(spark, output, tmp_path):
+    backups, live = str(tmp_path / "b"), str(tmp_path / "live")
+    for sid in ("1-sound", "2-damaged", "3-never-checked"):
+        backup_tables(spark, output, backups, sid)
+    verify_snapshot(spark, backups, "1-sound")
+    verify_snapshot(spark, backups, "2-damaged")
+    _rewrite(spark, os.path.join(snapshot_path(backups, "2-damaged"), "gold_revenue"), lambda df: df.limit(3))
+    manifest = sorted(read_manifest(spark, backups, "1-sound").collect())
+    assert sorted(restore_tables(spark, live, backups).collect()) == manifest
+    assert sorted(restore_tables(spark, live, backups).collect()) == manifest
+
+
+def test_restore_without_a_sound_snapshot_changes_nothing(spark, output, tmp_path):
+    backups, live = str(tmp_path / "b"), tmp_path / "live"
+    backup_tables(spark, output, backups, "never-checked")
+    with pytest.raises(NoSoundSnapshot):
+        restore_tables(spark, str(live), backups)
+    assert not live.exists()
+
+
 def test_refresh_publishes_nothing_when_validation_fails(spark, small_root, tmp_path, monkeypatch):
     import ledgerflow.plans.refresh as refresh
     store = FolderStore(spark, str(tmp_path / "serving"))
