@@ -31,7 +31,9 @@ def _code(piece_id: int) -> bytes:
 
 
 #: Words, word beginnings and pairs of pieces that a worker remembers before it lets old ones go.
-REMEMBERED, BEGINNINGS = 200_000, 300_000
+REMEMBERED, BEGINNINGS = 300_000, 200_000
+#: The lengths of pieces that may end anywhere.
+SIZES = (3, 2, 1)
 #: Longer words are not remembered.
 SHORT = 48
 
@@ -55,12 +57,16 @@ class PieceModel:
         if any(" " in p.lstrip(" ") or p.startswith("  ") and p.strip(" ") for p in self.score):
             raise ValueError("a piece of this model spans the start of a word")
         self.longest = max(map(len, self.score))
-        self.reach: dict[str, int] = {}  # the longest piece that ends in these three characters
+        found: dict[str, set[int]] = {}
         for piece in self.score:
-            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
+            if len(piece) > 3:
+                found.setdefault(piece[-4:], {3, 2, 1}).add(len(piece))
+        #: How long the pieces are that end in these four characters, the longest first.
+        self.sizes = {tail: tuple(sorted(sizes, reverse=True)) for tail, sizes in found.items()}
         self.pairs = {pair for p in self.score for pair in zip(p, p[1:])}
         joined = re.escape("".join(sorted({c for p in self.score if len(p) > 1 for c in p} - {" "})))
         self.split = re.compile(f" *[{joined}]+| +|[^{joined} ]").findall
+        self.runs = re.compile(r" *\w+|[^\w]+").findall
         self.words: dict[str, bytes] = {}  # the coded ids of recent words
         self.older: dict[str, bytes] = {}  # those of the words before them
         #: The last piece of each known beginning of a word, and all its coded ids.
@@ -83,10 +89,10 @@ class PieceModel:
 
     def _last_piece(self, text: str, start: int, end: int, before: Callable[[int], str]) -> str:
         """The last piece of the text up to ``end``; ``before`` gives that of earlier places from ``start`` on."""
-        for begin in range(max(start, end - self.reach.get(text[max(0, end - 3):end], 2)), end):
-            piece = text[begin:end]
-            if piece in self.score or end - begin == 1:
-                left = before(begin)
+        for size in self.sizes.get(text[max(0, end - 4):end], SIZES):
+            piece = text[end - size:end] if size <= end - start else ""
+            if piece in self.score or size == 1:
+                left = before(end - size)
                 near = self.apart.get((left, piece)) if left else True
                 if near or near is None and self._stay_apart(left, piece):
                     return piece
@@ -112,27 +118,43 @@ class PieceModel:
 
     def _word(self, text: str) -> bytes:
         """The coded ids of a short text, from its longest remembered beginning on."""
-        ends, known = self.ends, len(text)
+        ends, score, apart, sizes = self.ends, self.score, self.apart, self.sizes.get
+        if text in ends:
+            return ends[text][1]
+        if len(ends) > BEGINNINGS:
+            ends.clear()
+            ends[""] = "", b""
+        known = len(text) - 1
         while text[:known] not in ends:
             known -= 1
-        if known < len(text) and len(ends) > BEGINNINGS:
-            ends.clear()
-            ends[""], known = ("", b""), 0
         for end in range(known + 1, len(text) + 1):
-            piece = self._last_piece(text, 0, end, lambda begin: ends[text[:begin]][0])
-            ends[text[:end]] = piece, ends[text[:end - len(piece)]][1] + (self.code.get(piece) or self._fallback(piece))
+            for size in sizes(text[end - 4 if end > 4 else 0:end], SIZES):
+                piece = text[end - size:end] if size <= end else ""
+                if piece in score or size == 1:
+                    left, ids = ends[text[:end - size]]
+                    near = not left or apart.get((left, piece))
+                    if near or near is None and self._stay_apart(left, piece):
+                        ends[text[:end]] = piece, ids + (self.code.get(piece) or self._fallback(piece))
+                        break
         return ends[text][1]
 
     def _parts(self, word: str) -> list[str]:
-        """The word cut between neighbouring characters that no piece holds together."""
-        cuts = [0, *(i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.pairs), len(word)]
-        return [word[i:j] for i, j in zip(cuts, cuts[1:])]
+        """The word cut between letters and signs that no piece holds together."""
+        runs = self.runs(word)
+        parts = runs[:1]
+        for run in runs[1:]:
+            if (parts[-1][-1], run[0]) in self.pairs:
+                parts[-1] += run
+            else:
+                parts.append(run)
+        return parts
 
     def _coded(self, word: str) -> bytes:
         """The coded ids of a word that is not among the recent ones."""
         ids = self.older.get(word)
         if ids is None:
-            ids = b"".join([self._word(part) if len(part) <= SHORT else self._long(part) for part in self._parts(word)])
+            ids = b"".join([self.words.get(part) or (self._word(part) if len(part) <= SHORT else self._long(part))
+                            for part in self._parts(word)])
         if len(word) <= SHORT:
             if len(self.words) >= REMEMBERED:
                 self.older, self.words = self.words, {}
