@@ -48,8 +48,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in eight shards of near equal bytes; equal texts stay together."""
-    dealt = sharding.deal(spark, read_table(spark, root, "documents"), shards=8)
+    """Every document's place in eight shards of near equal bytes.
+
+    Equal texts stay together unless their bytes exceed an eighth of all.
+    """
+    dealt = sharding.deal(spark, read_table(spark, root, "documents"), shards=8, law=("size",))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
 

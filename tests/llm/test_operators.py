@@ -219,6 +219,18 @@ def test_shards_are_even_and_gapless(spark, nothing):
     assert sharding.deal(spark, nothing, 4).count() == 0
 
 
+def test_texts_that_fit_a_shard_stay_whole(spark):
+    # One text holds a fifth of the bytes, another two fifths of the rows but few bytes, a third more than a shard.
+    texts = ["b" * 399] * 200 + [""] * 2000 + ["c" * 599] * 200 + [prose(i, 20) for i in range(1400)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dealt = sharding.deal(spark, frame, 4, law=("size",)).collect()
+    where = {t: {r.shard for r in dealt if texts[r.doc_id] == t} for t in ("b" * 399, "", "c" * 599)}
+    totals = [sum(r.size for r in dealt if r.shard == s) for s in range(4)]
+    assert 200 * 400 < sum(totals) / 4 < 200 * 600
+    assert [len(shards) for shards in where.values()][:2] == [1, 1] and len(where["c" * 599]) > 1
+    assert max(totals) < 1.03 * min(totals)
+
+
 def test_url_rules_and_trees(spark):
     rng = random.Random(2)
     # Made-up addresses: blocked ones have long digit-heavy paths.
