@@ -5,15 +5,20 @@ letters, words bounded by blanks, are hashed by threes into ``BUCKETS``
 counts, damped by a square root, weighted by inverse document frequency and
 scaled to length one.  Each language has a few centroids, found by spherical
 k-means over its labelled texts, because prose, tables and upper-case junk of
-one language lie apart.  The nearest centroid by cosine decides; a text that
-is further from every centroid than labelled texts of its length ever are is
-rejected as none of the known languages.
+one language lie apart.  The nearest centroid by cosine decides.
+
+Whether a text is in a known language at all is told by its typical n-grams, as
+cosines of narrow texts and of related languages overlap: an n-gram weighs the
+bits by which it is more frequent in the language than by chance, and a text
+whose mean weight is, for every language, far below that of labelled texts of
+its length is rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,6 +31,8 @@ UNKNOWN = "und"
 BUCKETS = 1 << 13
 #: Texts are taken apart in pieces of so many bytes, so that a long one needs little memory.
 PIECE = 1 << 20
+#: Labelled texts are judged by n-gram weights learned from the other folds; so many of like length set a floor.
+FOLDS, LIKE = 4, 50
 _LOWER = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -49,23 +56,58 @@ def _length_class(counts: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(counts.sum(axis=-1), 1)).astype(int).clip(0, 31)
 
 
+def _typical(counts: np.ndarray) -> np.ndarray:
+    """By how many bits each n-gram is more frequent in these texts, all of equal weight, than by chance."""
+    share = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).sum(axis=0) + 8 / BUCKETS
+    return np.log2(share / share.sum() * BUCKETS).astype(np.float32)
+
+
+def _mean_weight(counts: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    return (counts @ typical.T).T / np.maximum(counts.sum(axis=1), 1)
+
+
+def _floors(counts: np.ndarray, beginnings: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """By length class, the least mean weight at which a text still counts as this language.
+
+    It is a third of what 99 in 100 labelled texts of like length reach, and
+    their beginnings stand for short texts.
+    """
+    classes, weights = [], []
+    for fold in np.unique(folds):
+        typical = _typical(counts[folds != fold])
+        for texts in (counts[folds == fold], beginnings[folds == fold]):
+            texts = texts[texts.any(axis=1)]
+            classes.append(_length_class(texts))
+            weights.append(_mean_weight(texts, typical))
+    length, weight = np.concatenate(classes), np.concatenate(weights)
+    floors = np.zeros(32)
+    for k in range(32):
+        away = np.abs(length - k)
+        like = away <= np.sort(away)[:LIKE][-1]
+        floors[k] = np.quantile(weight[like], 0.01, method="higher")
+    return np.minimum(floors, floors / 3)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
+    """``languages``, ``typical`` and ``floors`` have an entry for each centroid."""
+
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    #: By length class, the least cosine at which a text still counts as a known language.
+    typical: np.ndarray
     floors: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, cosine with its centroid and whether it is near enough, for each text."""
+        """Language, cosine with its centroid and whether the text is like any learned language, for each text."""
         if not texts:
             return [], np.zeros(0), np.zeros(0, bool)
         counts = np.stack([ngram_counts(t) for t in texts])
         cosines = _unit(np.sqrt(counts) * self.idf) @ self.centroids.T
         best = cosines.argmax(axis=1)
-        score = cosines[np.arange(len(texts)), best].clip(0, 1)
-        return [self.languages[i] for i in best], score, score >= self.floors[_length_class(counts)]
+        each = np.arange(len(texts))
+        near = (_mean_weight(counts, self.typical) >= self.floors[:, _length_class(counts)]).any(axis=0)
+        return [self.languages[i] for i in best], cosines[each, best].clip(0, 1), near
 
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
@@ -84,15 +126,18 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
     ``per_language`` bounds how many labelled texts of a language are used.
     Rows without a text or label teach nothing; it is an error if none is left.
     """
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: ngram_counts(t).astype(np.float32).tobytes())
+    @F.pandas_udf("counts binary, beginning binary, fold int")
+    def packed(texts: pd.Series) -> pd.DataFrame:
+        sums = [crc32(t.encode("utf-8", "replace")) for t in texts]
+        return pd.DataFrame({"counts": [ngram_counts(t).tobytes() for t in texts],
+                             "beginning": [ngram_counts(t[:4 << n % 7]).tobytes() for t, n in zip(texts, sums)],
+                             "fold": [n // 7 % FOLDS for n in sums]})
 
     sample = stored(spark, _sample(docs, per_language).where(F.col("text").rlike(r"\p{L}"))
-                    .select("lang", packed("text").alias("counts")), "language-sample")
+                    .select("lang", packed("text").alias("packed")).select("lang", "packed.*"), "language-sample")
 
-    def matrix(rows: pd.DataFrame) -> np.ndarray:
-        return np.stack([np.frombuffer(c, np.float32) for c in rows["counts"]])
+    def matrix(packed_rows: Iterable[bytes]) -> np.ndarray:
+        return np.stack([np.frombuffer(r, np.float32) for r in packed_rows])
 
     def document_frequency(rows: pd.DataFrame) -> pd.DataFrame:
         seen = sum((np.frombuffer(c, np.float32) > 0).astype(np.int64) for c in rows["counts"])
@@ -106,7 +151,7 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 0.1
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = matrix(rows)
+        counts = matrix(rows["counts"])
         vectors = _unit(np.sqrt(counts) * idf)
         middle = vectors[:1]
         while len(middle) < min(centroids, len(vectors)):
@@ -115,18 +160,14 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
             nearest = (vectors @ middle.T).argmax(axis=1)
             middle = _unit(np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else middle[k]
                                      for k in range(len(middle))]))
-        cosine = (vectors @ middle.T).max(axis=1)
-        least = np.full(32, np.inf)
-        np.minimum.at(least, _length_class(counts), cosine)
+        floors = _floors(counts, matrix(rows["beginning"]), rows["fold"].to_numpy())
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [m.astype(np.float32).tobytes() for m in middle],
-                             "least": [least.tobytes()] * len(middle)})
-
-    rows = sorted(sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, least binary").collect())
-    least = np.min([np.frombuffer(r.least, np.float64) for r in rows], axis=0)
-    # A text is held to no more than longer ones are; a quarter of the least cosine seen leaves room for new texts.
-    floors = np.minimum.accumulate(least[::-1])[::-1] / 4
-    floors[np.isinf(floors)] = floors[np.isfinite(floors)].max()
-    return LanguageModel(idf, [r.lang for r in rows], np.stack([np.frombuffer(r.centroid, np.float32) for r in rows]), floors)
+                             "typical": _typical(counts).tobytes(), "floors": floors.tobytes()})
+
+    rows = sorted(sample.groupBy("lang").applyInPandas(
+        cluster, "lang string, centroid binary, typical binary, floors binary").collect())
+    return LanguageModel(idf, [r.lang for r in rows], matrix([r.centroid for r in rows]), matrix([r.typical for r in rows]),
+                         np.stack([np.frombuffer(r.floors) for r in rows]))
 
 
 def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:

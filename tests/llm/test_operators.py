@@ -263,3 +263,20 @@ def test_languages_on_held_out_texts(spark, data_dir, rows):
     assert [r.lang_pred for r in got[:3]] == ["und"] * 3
     assert [r.lang_rejected for r in got] == [True] * 4 + [False]
     assert language.identify(spark, odd.limit(0), model).count() == 0
+
+
+def test_unlearned_languages_in_latin_script_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    junk = docs.limit(1).select(F.lit(-1).cast("long").alias("doc_id"), F.lit("zqxj " * 60).alias("text"), F.lit("en").alias("lang"))
+    model = language.train(spark, docs.where("lang != 'fr'").select("doc_id", "text", "lang").union(junk))
+    found = language.identify(spark, docs, model)
+    of_french, of_others, short = found.agg(
+        F.avg(F.when(F.col("lang") == "fr", F.col("lang_rejected").cast("int"))),
+        F.count_if(F.col("lang_rejected") & (F.col("lang") != "fr")),
+        F.count_if((F.length("text") < 100) & (F.col("lang") != "fr"))).first()
+    assert of_french > 0.95 and of_others == 0 and short > 10
+    # Made-up sentences in Italian and Dutch.
+    foreign = ["La mattina dopo il vecchio pescatore scese verso il porto, perché voleva vedere la barca.",
+               "De volgende ochtend liep de oude visser naar de haven, omdat hij de boot wilde zien."]
+    got = language.identify(spark, spark.createDataFrame([(t,) for t in foreign], "text string"), model)
+    assert got.where("lang_rejected").count() == 2
