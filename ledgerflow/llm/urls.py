@@ -51,11 +51,20 @@ def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def _entropy(text: Column) -> Column:
-    """Shannon entropy of the characters, in bits."""
-    signs = F.filter(F.split(text, ""), lambda c: c != "")
+    """Shannon entropy of the characters, in bits, from the runs of equal ones in sorted order."""
+    signs = F.array_sort(F.filter(F.split(text, ""), lambda c: c != ""))
     n = F.greatest(F.size(signs), F.lit(1)).cast("double")
-    return F.aggregate(F.array_distinct(signs), F.lit(0.0), lambda total, c: total - (
-        lambda p: p * F.log2(p))(F.size(F.filter(signs, lambda other: other == c)) / n))
+    start = F.struct(F.lit("").alias("sign"), F.lit(1.0).alias("run"), F.lit(0.0).alias("total"))
+
+    def total(state: Column) -> Column:
+        return state["total"] + state["run"] * F.log2(state["run"])
+
+    def count(state: Column, sign: Column) -> Column:
+        same = state["sign"] == sign
+        return F.struct(sign.alias("sign"), F.when(same, state["run"] + 1).otherwise(1.0).alias("run"),
+                        F.when(same, state["total"]).otherwise(total(state)).alias("total"))
+
+    return F.log2(n) - F.aggregate(signs, start, count, total) / n
 
 
 def _ending() -> Column:
@@ -73,44 +82,41 @@ FEATURES = {
     "parameters": lambda: F.regexp_count("url", F.lit("[?&][^=&#]+=")),
     "secure": lambda: F.startswith("url", F.lit("https://")).cast("int"),
     "host_entropy": lambda: _entropy(F.col("host")),
-    "path_entropy": lambda: _entropy(F.substring("path", 1, 200)),
+    "path_entropy": lambda: _entropy(F.col("path")),
 }
 
 
-def with_features(pages: DataFrame, endings: dict[str, float]) -> DataFrame:
-    """Adds the vector ``url_features``; ``endings`` has the blocked share of each known domain ending."""
-    known = F.lit(None).cast("double")
-    for ending, share in endings.items():
-        known = F.when(_ending() == ending, share).otherwise(known)
+def with_features(pages: DataFrame, endings: DataFrame) -> DataFrame:
+    """Adds the vector ``url_features``; ``endings`` has the blocked ``share`` of each known domain ``ending``."""
+    known = endings.select(F.col("ending").alias("_known"), F.col("share").alias("_share"))
     named = {f"_{n}": F.coalesce(f().cast("double"), F.lit(0.0)) for n, f in FEATURES.items()}
-    named["_ending"] = F.coalesce(known, F.lit(0.5))
-    rows = pages.withColumns(named)
+    named["_ending"] = F.coalesce("_share", F.lit(0.5))
+    rows = pages.join(F.broadcast(known), _ending() == F.col("_known"), "left").withColumns(named).drop("_known", "_share")
     return VectorAssembler(inputCols=list(named), outputCol="url_features").transform(rows).drop(*named)
 
 
 class UrlModel(NamedTuple):
-    endings: dict[str, float]
+    #: The blocked ``share`` of each domain ``ending`` in the training rows; None without trees.
+    endings: DataFrame | None
     trees: GBTClassificationModel | None
     #: The verdict when all labelled URLs agree, or there are none.
     constant: str
 
 
-def train(spark: SparkSession, labelled: DataFrame, max_rows: int = 20_000, max_endings: int = 200,
-          trees: int = 10, depth: int = 4) -> UrlModel:
+def train(spark: SparkSession, labelled: DataFrame, max_rows: int = 20_000, trees: int = 10,
+          depth: int = 4) -> UrlModel:
     """Fit the trees on URLs with a ``verdict`` (allow or block), ``host`` and ``path``.
 
-    ``max_rows`` bounds the rows used, the ones whose URL hashes lowest, and
-    ``max_endings`` how many domain endings get a share of their own.
+    ``max_rows`` bounds the rows used, the ones whose URL hashes lowest.
     """
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         "url", "host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label"))
     sample = stored(spark, rows.orderBy(F.xxhash64("url"), "url").limit(max_rows), "labelled-urls")
     total, blocked = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if blocked in (0, total):
-        return UrlModel({}, None, BLOCK if blocked else ALLOW)
-    counts = sample.groupBy(_ending().alias("ending")).agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
-    endings = {r.ending: (r.blocked + 1) / (r.n + 2)
-               for r in counts.orderBy(F.desc("n"), "ending").limit(max_endings).collect()}
+        return UrlModel(None, None, BLOCK if blocked else ALLOW)
+    endings = stored(spark, sample.groupBy(_ending().alias("ending")).agg(
+        ((F.sum("label") + 1) / (F.count("*") + 2)).alias("share")), "domain-endings")
     classifier = GBTClassifier(featuresCol="url_features", maxIter=trees, maxDepth=depth, seed=1)
     model = classifier.fit(with_features(sample, endings).select("url_features", "label").coalesce(1))
     return UrlModel(endings, model, ALLOW)

@@ -249,6 +249,20 @@ def test_url_rules_and_trees(spark):
     assert urls.train(spark, labelled.limit(0)).trees is None
 
 
+def test_url_features_see_whole_paths_and_all_endings(spark):
+    # Made-up addresses under 300 domain endings, every third blocked, with long paths that vary only at their end.
+    made = [(f"http://a.e{i}/{'a' * 250}{'bcdefgh' * (i % 5)}", "allow" if i % 3 else "block") for i in range(300)]
+    labelled = urls.with_host_and_path(spark.createDataFrame(made, "url string, verdict string"))
+    model = urls.train(spark, labelled)
+    got = urls.with_features(labelled, model.endings).collect()
+    entropy = list(urls.FEATURES).index("path_entropy")
+    assert len(got) == 300
+    for r in got:
+        shares = [r.path.count(c) / len(r.path) for c in set(r.path)]
+        assert r.url_features[entropy] == pytest.approx(-sum(p * np.log2(p) for p in shares))
+        assert r.url_features[len(urls.FEATURES)] == pytest.approx(1 / 3 if r.verdict == "allow" else 2 / 3)
+
+
 def test_languages_on_held_out_texts(spark, data_dir, rows):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
