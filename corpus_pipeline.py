@@ -23,7 +23,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those unlike every labelled language."""
+    """Drop documents without letters and those unlike every labelled language, if any is labelled."""
     found = language.identify(spark, docs, language.train(spark, docs))
     return found.where(~F.col("lang_rejected")).select(*docs.columns)
 

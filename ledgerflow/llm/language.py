@@ -102,6 +102,8 @@ class LanguageModel:
         """Language, cosine with its centroid and whether the text is like any learned language, for each text."""
         if not texts:
             return [], np.zeros(0), np.zeros(0, bool)
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         counts = np.stack([ngram_counts(t) for t in texts])
         cosines = _unit(np.sqrt(counts) * self.idf) @ self.centroids.T
         best = cosines.argmax(axis=1)
@@ -124,7 +126,8 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
     """Fit the centroids on ``text`` and ``lang`` of the given rows.
 
     ``per_language`` bounds how many labelled texts of a language are used.
-    Rows without a text or label teach nothing; it is an error if none is left.
+    Rows without a text or label teach nothing; if none is left, the model
+    knows no language.
     """
     @F.pandas_udf("counts binary, beginning binary, fold int")
     def packed(texts: pd.Series) -> pd.DataFrame:
@@ -145,7 +148,8 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
 
     frequency = sample.groupBy("lang").applyInPandas(document_frequency, "n long, seen binary").collect()
     if not frequency:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = np.zeros((0, BUCKETS), np.float32)
+        return LanguageModel(np.ones(BUCKETS, np.float32), [], nothing, nothing, np.zeros((0, 32)))
     total = sum(r.n for r in frequency)
     seen = sum(np.frombuffer(r.seen, np.int64) for r in frequency)
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 0.1
@@ -174,8 +178,10 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
     """The documents with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_rejected`` added.
 
     Only ``text`` is looked at.  A NULL text or one without a letter is
-    ``und`` with score 0, and rejected.  A column that already has one of the
-    three names is replaced.
+    ``und`` with score 0, and rejected.  If the model knows no language, every
+    other text is ``und`` with score 0 too, but not rejected, as there is
+    nothing to hold it against.  A column that already has one of the three
+    names is replaced.
     """
     shared = spark.sparkContext.broadcast(model)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import chat, contamination, language, merkle, pieces, sharding, simhash, suffix_dedup, tokens, urls
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.fm_index import FMIndex
@@ -294,3 +295,12 @@ def test_unlearned_languages_in_latin_script_are_rejected(spark, data_dir):
                "De volgende ochtend liep de oude visser naar de haven, omdat hij de boot wilde zien."]
     got = language.identify(spark, spark.createDataFrame([(t,) for t in foreign], "text string"), model)
     assert got.where("lang_rejected").count() == 2
+
+
+def test_language_stage_without_labels(spark, docs, rows, nothing):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id for r in kept) == sorted(i for i, t, *_ in rows if re.search("[a-zé]", t or ""))
+    found = language.identify(spark, unlabelled, language.train(spark, unlabelled))
+    assert {(r.lang_pred, r.lang_score) for r in found.collect()} == {("und", 0.0)}
+    assert corpus_pipeline.known_languages(spark, nothing, "").count() == 0
