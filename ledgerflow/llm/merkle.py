@@ -13,8 +13,10 @@ The fingerprint is the tree in text form: ``root/section:p,p,p/section:p``.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
+from difflib import SequenceMatcher
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,14 +70,43 @@ def likeness(one: str, other: str) -> float:
     return min(common / size, 1 - 1e-9) if size else 0.0
 
 
-def edits(one: str, other: str) -> list[tuple[int, int]]:
-    """(section, paragraph) places in the first text whose paragraph the second does not have."""
+class Edit(NamedTuple):
+    """A paragraph's places in the first and the second text; None where a text lacks it."""
+
+    kind: str
+    section: int | None
+    paragraph: int | None
+    other_section: int | None
+    other_paragraph: int | None
+
+
+def _changes(left: list, right: list) -> list[tuple[slice, slice]]:
+    """The stretches of both lists between the items that are equal in order."""
+    return [(slice(a, b), slice(c, d)) for step, a, b, c, d in SequenceMatcher(None, left, right, autojunk=False).get_opcodes()
+            if step != "equal"]
+
+
+def edits(one: str, other: str) -> list[Edit]:
+    """The paragraphs ``removed`` from the first text, ``inserted`` in the second or ``moved`` between them."""
     if one[:32] == other[:32]:
         return []
-    right = _branches(other)
-    sections, paragraphs = {h for h, _ in right}, {p for _, inside in right for p in inside}
-    return [(i, j) for i, (h, inside) in enumerate(_branches(one)) if h not in sections
-            for j, p in enumerate(inside) if p not in paragraphs]
+    left, right = ([(h, [(i, j, p) for j, p in enumerate(inside)]) for i, (h, inside) in enumerate(_branches(tree))]
+                   for tree in (one, other))
+    gone: list[tuple[int, int, str]] = []
+    arrived: dict[str, deque] = {}
+    for old, new in _changes([h for h, _ in left], [h for h, _ in right]):
+        before, after = ([place for _, inside in part for place in inside] for part in (left[old], right[new]))
+        for removed, inserted in _changes([p for *_, p in before], [p for *_, p in after]):
+            gone += before[removed]
+            for *place, content in after[inserted]:
+                arrived.setdefault(content, deque()).append(place)
+    found = []
+    for section, paragraph, content in gone:
+        if arrived.get(content):
+            found.append(Edit("moved", section, paragraph, *arrived[content].popleft()))
+        else:
+            found.append(Edit("removed", section, paragraph, None, None))
+    return found + [Edit("inserted", None, None, *place) for place in sorted(p for ps in arrived.values() for p in ps)]
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
@@ -97,10 +128,10 @@ def with_likeness(docs: DataFrame, one: str, other: str, into: str) -> DataFrame
 
 
 def with_edits(docs: DataFrame, one: str, other: str, into: str = "edits") -> DataFrame:
-    """Adds where the first fingerprint column's text differs, as (section, paragraph) places."""
-    @F.pandas_udf("array<struct<section:int,paragraph:int>>")
+    """Adds the paragraphs in which the texts of two fingerprint columns differ, with their places in both."""
+    @F.pandas_udf("array<struct<kind:string,section:int,paragraph:int,other_section:int,other_paragraph:int>>")
     def places(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([None if a is None or b is None else [{"section": i, "paragraph": j} for i, j in edits(a, b)]
+        return pd.Series([None if a is None or b is None else [e._asdict() for e in edits(a, b)]
                           for a, b in zip(left, right)])
 
     return docs.withColumn(into, places(one, other))

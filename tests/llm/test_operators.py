@@ -204,6 +204,17 @@ def test_merkle_fingerprints(spark):
     assert found[0].near == merkle.likeness(one, other) and found[1].near == 1.0 and found[1].edits == []
 
 
+def test_merkle_edits_on_both_sides(spark):
+    def found(one, other):
+        return [tuple(e) for e in merkle.edits(merkle.fingerprint(one), merkle.fingerprint(other))]
+
+    assert found("x\nx\n", "x\n") == [("removed", 0, 1, None, None)]
+    assert found("x\n", "x\nx\n") == [("inserted", None, None, 0, 1)]
+    assert found("a\n\nb\n\nc\n\n", "b\n\nc\n\na\n\n") == [("moved", 0, 0, 2, 0)]
+    frame = merkle.with_fingerprint(merkle.with_fingerprint(spark.createDataFrame([("x\n", "x\nx\n")], "text string, b string")), "b", "c")
+    assert [tuple(e) for e in merkle.with_edits(frame, "fingerprint", "c").first().edits] == [("inserted", None, None, 0, 1)]
+
+
 def test_shards_are_even_and_gapless(spark, nothing):
     # A third of the rows are one text, which has to be spread over several shards.
     frame = spark.createDataFrame([(i, "same text" if i % 3 == 0 else prose(i // 2, 20)) for i in range(3000)] + [(-1, None), (-2, "")],
