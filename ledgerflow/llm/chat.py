@@ -31,8 +31,14 @@ def _plain(text: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Words and signs of a text, plus four tokens for the markers of its turn."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]")).cast("long") + 4
+    """A careful estimate that grows with the text, plus four tokens for the markers of its turn.
+
+    Up to five letters with the blank before them, two digits or any other
+    ASCII character count as one token; so does each byte of other characters.
+    """
+    ascii_tokens = F.regexp_count(text, F.lit(r" ?[A-Za-z][a-z]{0,4}|[0-9]{1,2}|[\x00-\x7F]"))
+    other_bytes = F.octet_length(text) - F.octet_length(F.regexp_replace(text, r"[^\x00-\x7F]+", ""))
+    return (ascii_tokens + other_bytes).cast("long") + 4
 
 
 def _numbered(turns: DataFrame) -> DataFrame:

@@ -190,6 +190,17 @@ def test_chat_windows_read_back(spark):
     assert chat.format_windows(frame.limit(0)).count() == 0
 
 
+def test_chat_budget_counts_unbroken_text(spark):
+    # Made-up turns without blanks: Japanese and random characters like those of encoded files.
+    rng = random.Random(4)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts = ["漢字仮名交じり文" * 50, "".join(rng.choices(signs, k=800))]
+    turns = [(c, i, "user", t) for c, t in enumerate(texts) for i in range(12)]
+    windows = chat.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert all(w.tokens > len(w.text) / 2 for w in windows)
+    assert all(sum(w.conv_id == c for w in windows) > 3 for c in (0, 1))
+
+
 def test_merkle_fingerprints(spark):
     text = "\n".join(prose(i, 12) + "." for i in range(40))
     lines = text.split("\n")
