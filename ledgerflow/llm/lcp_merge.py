@@ -9,8 +9,6 @@ import numpy as np
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     """The length of the longest common prefix, given that ``known`` bytes agree."""
-    if a == b:
-        return len(a)
     n = min(len(a), len(b))
     differ = int.from_bytes(a[known:n], "big") ^ int.from_bytes(b[known:n], "big")
     return n - (differ.bit_length() + 7) // 8
@@ -54,7 +52,7 @@ def merge_runs(runs: list[tuple[bytes, bytes, bytes]]) -> Iterator[tuple[int, by
         if x[0] != y[0]:
             return (a, b) if x[0] > y[0] else (b, a)
         shared = common_prefix(x[1], y[1], x[0])
-        if x[1] <= y[1]:
+        if x[1][shared:shared + 1] <= y[1][shared:shared + 1]:
             heads[b] = (shared, y[1])
             return a, b
         heads[a] = (shared, x[1])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerflow.llm import chat, contamination, language, merkle, pieces, sharding, simhash, suffix_dedup, tokens, urls
+from ledgerflow.llm import chat, contamination, language, lcp_merge, merkle, pieces, sharding, simhash, suffix_dedup, tokens, urls
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.fm_index import FMIndex
 from ledgerflow.llm.lcp_merge import front_code, merge_runs
@@ -87,6 +87,22 @@ def test_loser_tree_merges_and_measures_prefixes():
         assert shared == len(os.path.commonprefix([a, b]))
 
 
+def test_merging_never_compares_whole_strings(monkeypatch):
+    class Parts(bytes):
+        """Bytes that can only be compared in slices."""
+
+        def refuse(self, other):
+            raise AssertionError("compared from the first byte")
+
+        __eq__ = __le__ = __lt__ = __ge__ = __gt__ = refuse
+
+    decode = lcp_merge.front_decode
+    monkeypatch.setattr(lcp_merge, "front_decode", lambda *run: ((n, Parts(s)) for n, s in decode(*run)))
+    runs = [[b"same start a", b"same start c"], [b"same start", b"same start b", b"same start c"]]
+    merged = [bytes(s) for _, s, _ in merge_runs([front_code(r) for r in runs])]
+    assert [s[10:] for s in merged] == [b"", b" a", b" b", b" c", b" c"]
+
+
 def test_repeated_bytes_match_brute_force(spark, docs, rows, nothing):
     seen, expected = set(), {}
     for i, text in sorted({(r[0], r[1] or "") for r in rows}):
