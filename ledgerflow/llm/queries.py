@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language, pieces, sharding, simhash, suffix_dedup, tokens, urls
+from ledgerflow.llm import contamination, divergence, language, personal, pieces, sharding, simhash, suffix_dedup, tokens, urls, vector_codes
 from ledgerflow.sources.landing import read_table
 
 
@@ -90,3 +91,35 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                         F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's code of eight parts and its error, alone and summed over its label."""
+    embeddings = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = vector_codes.compress(spark, embeddings, "vec_id", "embedding")
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far every two sources of a language differ in their words, and each source's ten most typical words."""
+    return divergence.audit(spark, read_table(spark, root, "documents"), min_docs=10, top=10)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """How many e-mail addresses, IP addresses, card and phone numbers every document holds, and where.
+
+    ``spans`` also lists the entries that are found by other signs; the digest does without them.
+    """
+    found = personal.find(read_table(spark, root, "documents").select("doc_id", "text"))
+    plain = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("personal", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain],
+        F.sha2(listed(F.filter("personal", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
+        listed(F.col("personal")).alias("spans"))
