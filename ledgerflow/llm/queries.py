@@ -119,7 +119,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("personal", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in plain],
+        "doc_id", *map(number, plain),
         F.sha2(listed(F.filter("personal", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
         listed(F.col("personal")).alias("spans"))
