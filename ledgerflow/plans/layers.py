@@ -23,9 +23,10 @@ from ledgerflow.operators.totals import gold_totals, sort_totals
 from ledgerflow.plans.quarantine_tables import write_quarantine
 from ledgerflow.session import join, scratch_dir
 from ledgerflow.sources import hadoop
-from ledgerflow.sources.csv_exports import read_export_files, require_valid_headers
-from ledgerflow.sources.landing import read_all_lines, table_path
+from ledgerflow.sources.csv_exports import UnfitFiles, file_lines, require_fit
+from ledgerflow.sources.landing import read_all_lines, read_table, table_path
 from ledgerflow.sources.layers import read_layer, read_layers, write_layer
+from ledgerflow.sources.withdrawn import without_withdrawn
 from ledgerflow.sources.reports import read_report_csv, report_lines, write_report_csv
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,8 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str,
     """Raw ledgers to one bronze table per ledger.
 
     Both inputs must exist before either table is written, so a missing
-    export never leaves one ledger refreshed and the other stale.  With
+    export never leaves one ledger refreshed and the other stale.  Exports
+    that were withdrawn from this output are left out.  With
     ``quarantine``, lines and exports that need attention are also copied
     to the quarantine tables (see :mod:`ledgerflow.plans.quarantine_tables`).
     Returns, per ledger, the lines written and how many of their amounts
@@ -66,7 +68,7 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str,
         write_quarantine(spark, root, output)
     counts = {}
     for ledger in LEDGERS:
-        lines = read_all_lines(spark, root, [ledger])
+        lines = without_withdrawn(spark, output, read_all_lines(spark, root, [ledger]))
         obs = Observation(f"bronze_{ledger}")
         observed = lines.observe(obs, F.count(F.lit(1)).alias("lines"),
                                  F.count_if(clean_text("amount").isNotNull()
@@ -77,22 +79,21 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str,
     return counts
 
 
-def run_bronze_from_csv(spark: SparkSession, landing: str, exports: DataFrame, output: str,
-                        quarantine_root: str | None = None) -> None:
-    """Delivered CSV files to one bronze table per ledger.
+def run_bronze_from_files(spark: SparkSession, files: DataFrame, output: str,
+                          quarantine_root: str | None = None) -> None:
+    """Delivered CSV files (see :mod:`ledgerflow.sources.csv_exports`) to one bronze table per ledger.
 
-    ``exports`` holds the delivery records (``budget_exports`` rows) of the
-    files under ``landing``.  Every export's amount header must identify its
-    amount column; the run fails before writing anything otherwise, rather
-    than guess which column holds the amounts.  ``quarantine_root``, the folder
-    of the catalog and delivery records, asks for the quarantine tables too.
+    Every file's header must name its columns; otherwise the run fails before
+    it writes anything and names all unfit files, rather than guess which
+    column holds the amounts.  ``quarantine_root``, the folder of the catalog
+    and delivery records, asks for the quarantine tables too.
     """
-    require_valid_headers(exports)
-    lines = read_export_files(spark, landing)
+    require_fit(files)
     if quarantine_root:
-        write_quarantine(spark, quarantine_root, output, lines)
+        write_quarantine(spark, quarantine_root, output, file_lines(files))
     for ledger in LEDGERS:
-        write_layer(bronze_rows(lines.where(lines.ledger == ledger)), output, "bronze", ledger)
+        lines = file_lines(without_withdrawn(spark, output, files.where(F.col("ledger") == ledger)))
+        write_layer(bronze_rows(lines), output, "bronze", ledger)
 
 
 def run_silver_layer(spark: SparkSession, output: str) -> None:
@@ -102,13 +103,14 @@ def run_silver_layer(spark: SparkSession, output: str) -> None:
                     output, "silver", ledger)
 
 
-def run_gold_layer(spark: SparkSession, output: str) -> None:
-    """Stored silver to gold tables and one ordered CSV report per ledger."""
+def run_gold_layer(spark: SparkSession, output: str) -> DataFrame:
+    """Stored silver to gold tables and one ordered CSV report per ledger; returns the ordered totals."""
     for ledger in LEDGERS:
-        totals = gold_totals(read_layer(spark, output, "silver", ledger))
-        write_layer(totals, output, "gold", ledger)
-        ordered = sort_totals(read_layer(spark, output, "gold", ledger))
-        write_report_csv(spark, ordered, gold_folder(output), ledger)
+        write_layer(gold_totals(read_layer(spark, output, "silver", ledger)), output, "gold", ledger)
+    ordered = sort_totals(read_layers(spark, output, "gold", LEDGERS))
+    for ledger in LEDGERS:
+        write_report_csv(spark, ordered.where(F.col("ledger") == ledger), gold_folder(output), ledger)
+    return ordered
 
 
 def bronze_layer(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +120,18 @@ def bronze_layer(spark: SparkSession, root: str) -> DataFrame:
     return read_layers(spark, output, "bronze", LEDGERS)
 
 
+def landed_files_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed CSV files into bronze, all if their headers allow it, else those that are fit."""
+    output = scratch_dir(spark, "landed")
+    files = read_table(spark, root, "landed_files")
+    try:
+        run_bronze_from_files(spark, files, output)
+    except UnfitFiles as error:
+        log.warning("%s; loading the others", error)
+        run_bronze_from_files(spark, files.where(~F.col("export_id").isin(list(error.faults))), output)
+    return read_layers(spark, output, "bronze", LEDGERS)
+
+
 def silver_layer(spark: SparkSession, root: str) -> DataFrame:
     """Run bronze and silver into a fresh output folder and read silver back."""
     output = scratch_dir(spark, "silver")
@@ -131,8 +145,7 @@ def gold_layer(spark: SparkSession, root: str) -> DataFrame:
     output = scratch_dir(spark, "gold")
     run_bronze_layer(spark, root, output)
     run_silver_layer(spark, output)
-    run_gold_layer(spark, output)
-    return sort_totals(read_layers(spark, output, "gold", LEDGERS))
+    return run_gold_layer(spark, output)
 
 
 def layer_scan(spark: SparkSession, root: str) -> DataFrame:

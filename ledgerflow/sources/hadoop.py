@@ -72,6 +72,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_path(spark, path), True)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file with ``text`` (UTF-8), replacing it if present."""
     out = _fs(spark, path).create(_path(spark, path), True)

@@ -29,6 +29,8 @@ CASES = [
     (profiles.largest_lines_per_source, profiles.LARGEST_LINES_PER_SOURCE_SQL),
     (history.totals_history, history.TOTALS_HISTORY_SQL),
     (history.entity_balance_over_time, history.ENTITY_BALANCE_OVER_TIME_SQL),
+    (history.monthly_amounts, history.MONTHLY_AMOUNTS_SQL),
+    (classification.unusual_amounts, classification.UNUSUAL_AMOUNTS_SQL),
     (classification.classification_totals, classification.CLASSIFICATION_TOTALS_SQL),
     (quarantine.decimal_dot_impact, quarantine.DECIMAL_DOT_IMPACT_SQL),
 ]

@@ -1,9 +1,11 @@
 """Landing readers and stored layers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.sources.landing import read_all_lines
-from ledgerflow.sources.layers import read_layer, write_layer
+from ledgerflow.sources.layers import (append_batch, batches_of, current_batches, read_layer, replace_batches,
+                                       unused_batches, write_layer)
 
 
 def test_lines_keep_column_pruning(spark, small_root):
@@ -27,6 +29,28 @@ def test_layer_overwrite_leaves_nothing_old(spark, tmp_path):
     assert read_layer(spark, out, "silver", "revenue").count() == 1
 
 
+def test_failed_write_keeps_the_old_table(spark, tmp_path):
+    out, schema = str(tmp_path), "export_id long, x string"
+    write_layer(spark.createDataFrame([(1, "a")], schema), out, "silver", "revenue")
+    broken = spark.range(8, numPartitions=8).select("id", F.when(F.col("id") < 7, "b").otherwise(F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception):
+        write_layer(broken.toDF("export_id", "x"), out, "silver", "revenue")
+    assert [tuple(r) for r in read_layer(spark, out, "silver", "revenue", with_ledger=False).collect()] == [(1, "a")]
+    assert len(unused_batches(spark, out, "silver", "revenue")) == 1
+
+
+def test_batches_are_added_once_and_replaced_alone(spark, tmp_path):
+    out, schema = str(tmp_path), "export_id long"
+    rows = lambda: sorted(r.export_id for r in read_layer(spark, out, "bronze", "expense").collect())
+    write_layer(spark.createDataFrame([(1,)], schema), out, "bronze", "expense")
+    for _ in range(2):
+        append_batch(spark.createDataFrame([(2,), (3,)], schema), out, "bronze", "expense", "new")
+    assert rows() == [1, 2, 3]
+    new = batches_of("new", current_batches(spark, out, "bronze", "expense"))
+    replace_batches(spark.createDataFrame([(3,)], schema), out, "bronze", "expense", new)
+    assert rows() == [1, 3] and unused_batches(spark, out, "bronze", "expense") == []
+
+
 def test_unwritten_layer_fails(spark, tmp_path):
     with pytest.raises(Exception):
         read_layer(spark, str(tmp_path), "silver", "expense").count()
@@ -49,8 +73,8 @@ def test_line_breaks_survive_csv_exports_and_reports(spark, tmp_path):
     (folder / "a.csv").write_text('Fonte de Recursos,Receita,Liquidado,\n"1 - A\nb, ""c""",x,"1,00",\n', encoding="latin-1")
     got = read_export_files(spark, str(tmp_path / "landing"), ["revenue"]).collect()
     assert [tuple(r) for r in got] == [("revenue", 7, '1 - A\nb, "c"', "x", "1,00", None)]
-    (folder / "b.csv").write_text("Fonte de Recursos,Receita,Liquidado,\n1 - A,x\n", encoding="latin-1")
-    with pytest.raises(Exception):
+    (folder / "b.csv").write_text("Fonte de Recursos,Receita\n1 - A,x,1\n", encoding="latin-1")
+    with pytest.raises(Exception, match="3 cells under a header of 2"):
         read_export_files(spark, str(tmp_path / "landing"), ["revenue"]).collect()
 
     totals = spark.createDataFrame([(1, "1 - A\nb", Decimal("2.00")), (2, "2", None)],
