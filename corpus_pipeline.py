@@ -8,6 +8,8 @@ writing each result before the next step reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +24,32 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _beside(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that keeps other columns, with those out of the way of the names it uses itself."""
+    names = {c: f"_other_{i}" if c not in ("doc_id", "text", "lang") else c for i, c in enumerate(docs.columns)}
+    return step(docs.withColumnsRenamed(names)).select(*[F.col(names[c]).alias(c) for c in docs.columns])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language, if any is labelled."""
-    found = language.identify(spark, docs, language.train(spark, docs))
-    return found.where(~F.col("lang_rejected")).select(*docs.columns)
+    model = language.train(spark, docs)
+    return _beside(docs, lambda d: language.identify(spark, d, model).where(~F.col("lang_rejected")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return simhash.one_per_group(spark, docs, width=3, max_bits=3)
+    return _beside(docs, lambda d: simhash.one_per_group(spark, d, width=3, max_bits=3))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut out passages that an earlier document has."""
-    return _measured(suffix_dedup.remove_repeats(spark, docs))
+    return _measured(_beside(docs, lambda d: suffix_dedup.remove_repeats(spark, d)))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut out passages of the benchmark items."""
-    return _measured(contamination.remove_passages(spark, docs, read_table(spark, root, "benchmark")))
+    benchmark = read_table(spark, root, "benchmark")
+    return _measured(_beside(docs, lambda d: contamination.remove_passages(spark, d, benchmark)))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
