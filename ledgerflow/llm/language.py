@@ -22,12 +22,15 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
 
 UNKNOWN = "und"
+#: Texts judged at a time.
+AT_ONCE = 128
 BUCKETS = 1 << 13
 #: Texts are taken apart in pieces of so many bytes, so that a long one needs little memory.
 PIECE = 1 << 20
@@ -185,13 +188,13 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, near boolean")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            parts = [shared.value.predict(texts.iloc[at:at + 256].tolist()) for at in range(0, len(texts), 256)]
-            yield pd.DataFrame({"lang": [x for p in parts for x in p[0]],
-                                "score": np.concatenate([p[1] for p in parts] or [[]]).astype(float),
-                                "near": np.concatenate([p[2] for p in parts] or [[]]).astype(bool)})
+    @F.arrow_udf("lang string, score double, near boolean")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:  # holds up to some thousand whole texts, so only a few at a time become strings
+            for at in range(0, len(batch), AT_ONCE):
+                langs, scores, near = shared.value.predict(batch.slice(at, AT_ONCE).to_pylist())
+                yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(near)],
+                                                 ["lang", "score", "near"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     names = ("lang_pred", "lang_score", "lang_rejected")

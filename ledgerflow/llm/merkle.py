@@ -21,31 +21,32 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_hexdigest, xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_hexdigest
 
 _PARAGRAPHS = re.compile(r"[^\n.]{0,80}[^\n. ]*[.]*(?:\n+| *)").findall
 #: One paragraph in so many ends a section.
 SECTION = 16
+#: Characters of a paragraph's or section's hash.
+HASH = 16
 
 
 def fingerprint(text: str) -> str:
     """The tree of one text; the root covers every byte, so even white space changes it."""
-    data = text.encode("utf-8", "surrogatepass")
     sections: list[list[str]] = [[]]
     for paragraph in _PARAGRAPHS(text):
         if not paragraph:
             continue
         content = paragraph.encode("utf-8", "surrogatepass")
-        sections[-1].append(xxh32_hexdigest(content))
+        sections[-1].append(xxh64_hexdigest(content))
         if paragraph.endswith("\n\n") or xxh32_intdigest(content, 1) % SECTION == 0:
             sections.append([])
-    branches = [f"{xxh32_hexdigest(joined)}:{joined}" for s in sections if s for joined in [",".join(s)]]
-    root = blake2b(b"".join(b[:8].encode() for b in branches), digest_size=16, key=blake2b(data, digest_size=16).digest())
-    return "/".join([root.hexdigest(), *branches])
+    branches = [f"{xxh64_hexdigest(joined)}:{joined}" for s in sections if s for joined in [",".join(s)]]
+    root = blake2b("".join([b[:HASH] for b in branches]).encode(), digest_size=16).hexdigest()
+    return "/".join([root, *branches])
 
 
 def _branches(tree: str) -> list[tuple[str, list[str]]]:
-    return [(b[:8], b[9:].split(",")) for b in tree.split("/")[1:]]
+    return [(b[:HASH], b[HASH + 1:].split(",")) for b in tree.split("/")[1:]]
 
 
 def likeness(one: str, other: str) -> float:

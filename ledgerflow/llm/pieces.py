@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ def _code(piece_id: int) -> bytes:
 
 
 #: Bytes of recent words that a worker remembers, twice over, and what an entry takes besides its content.
-HELD, ENTRY = 16_000_000, 150
+HELD, ENTRY = 10_000_000, 150
 #: Pairs of pieces of long words that a worker remembers.
 NEAR = 100_000
 #: The window in characters; longer words are searched by themselves, with a window that moves.
 WINDOW = 48
-#: New words searched side by side, and characters of text encoded at a time.
-ABREAST, AT_ONCE = 20_000, 1_000_000
+#: New words searched side by side, and texts encoded at a time.
+ABREAST, AT_ONCE = 20_000, 256
 
 
 class Table:
@@ -300,12 +301,15 @@ def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     """
     model = _shared_model(spark, model_file)
 
-    @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            for _, part in texts.groupby(texts.str.len().cumsum() // AT_ONCE, sort=False):
-                ids = model().encode(part.tolist())
-                yield pd.DataFrame({"piece_ids": ids, "restored": [model().decode(i.tolist()) == t for i, t in zip(ids, part)]})
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:  # holds up to some thousand whole texts, so only a few at a time become strings
+            for at in range(0, len(batch), AT_ONCE):
+                texts = batch.slice(at, AT_ONCE).to_pylist()
+                ids = model().encode(texts)
+                restored = [model().decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(restored)],
+                                                 ["piece_ids", "restored"])
 
     found = docs.drop("piece_ids", "restored").withColumn("_coded", coded(F.coalesce("text", F.lit(""))))
     return found.select("*", "_coded.*").drop("_coded")

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from ledgerflow.llm import chat, contamination, language, lcp_merge, merkle, pieces, sharding, simhash, suffix_dedup, tokens, urls
@@ -223,6 +224,9 @@ def test_merkle_fingerprints(spark):
     edited = "\n".join([*lines[:20], "changed", *lines[21:]])
     one, other = merkle.fingerprint(text), merkle.fingerprint(edited)
     assert merkle.fingerprint(text) == one != merkle.fingerprint(text + " ")
+    root, *branches = one.split("/")
+    assert root == hashlib.blake2b("".join(b.split(":")[0] for b in branches).encode(), digest_size=16).hexdigest()
+    assert all(xxh64_hexdigest(inside) == section for section, inside in (b.split(":") for b in branches))
     assert 0.9 < merkle.likeness(one, other) < 1 and merkle.likeness(one, merkle.fingerprint(prose(99))) < 0.1
     assert 1 <= len(merkle.edits(one, other)) <= 3 and merkle.edits(one, one) == []
     frame = spark.createDataFrame([(text, edited), (None, "")], "text string, edited string")
