@@ -11,6 +11,7 @@ and the occurrences are located and merged into spans of each document.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ledgerflow.llm.fm_index import FMIndex
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import stored, then_free
 
 _WORD = re.compile(rb"[^ ]+")
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -154,8 +155,10 @@ def _searcher(spark: SparkSession, phrases: Phrases):
     shared = spark.sparkContext.broadcast(phrases)
 
     @F.pandas_udf(FOUND)
-    def search(texts: pd.Series) -> pd.DataFrame:
-        return pd.concat([_search(shard, shared.value) for shard in _shards(texts.tolist())], ignore_index=True)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in then_free(batches):
+            for shard in _shards(texts.tolist()):
+                yield _search(shard, shared.value)
 
     return search
 
@@ -166,7 +169,7 @@ def _joined(hits: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(StringType())
-def _without(texts: pd.Series, hits: pd.Series) -> pd.Series:
+def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     def cut(text: str | None, spans) -> str | None:
         if text is None or not len(spans):
             return text
@@ -178,7 +181,8 @@ def _without(texts: pd.Series, hits: pd.Series) -> pd.Series:
             at = words[span["last"] - 1][1]
         return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
-    return pd.Series([cut(t, h) for t, h in zip(texts, hits)], dtype=object)
+    for texts, hits in then_free(batches):
+        yield pd.Series([cut(t, h) for t, h in zip(texts, hits)], dtype=object)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:

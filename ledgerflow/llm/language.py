@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import stored, then_free
 
 UNKNOWN = "und"
 #: Texts judged at a time.
@@ -190,7 +190,7 @@ def identify(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
 
     @F.arrow_udf("lang string, score double, near boolean")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:  # holds up to some thousand whole texts, so only a few at a time become strings
+        for batch in then_free(batches):  # holds up to some thousand whole texts, so only a few at a time become strings
             for at in range(0, len(batch), AT_ONCE):
                 langs, scores, near = shared.value.predict(batch.slice(at, AT_ONCE).to_pylist())
                 yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(near)],

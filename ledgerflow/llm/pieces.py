@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerflow.llm.storage import then_free
+
 #: How pieces write a blank.
 SPACE = "▁"
 
@@ -303,7 +305,7 @@ def encode(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.arrow_udf("piece_ids array<int>, restored boolean")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:  # holds up to some thousand whole texts, so only a few at a time become strings
+        for batch in then_free(batches):  # holds up to some thousand whole texts, so only a few at a time become strings
             for at in range(0, len(batch), AT_ONCE):
                 texts = batch.slice(at, AT_ONCE).to_pylist()
                 ids = model().encode(texts)

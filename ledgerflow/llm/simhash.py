@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import stored, then_free
 
 SEED = 42
 DENSE = 4096
@@ -65,8 +65,9 @@ def simhash(text: str | None, width: int = 3) -> int:
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     """``doc_id`` and ``fp``, the fingerprint's 64 bits as a long, for every row."""
     @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, width) for t in texts], np.uint64).view(np.int64))
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in then_free(batches):
+            yield pd.Series(np.array([simhash(t, width) for t in texts], np.uint64).view(np.int64))
 
     return docs.select("doc_id", of("text").alias("fp"))
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from ledgerflow.llm.lcp_merge import front_code, merge_runs, order_of, pack
+from ledgerflow.llm.storage import free_memory, then_free
 
 LENGTH = 50
 SEED = 16
@@ -95,7 +96,7 @@ def _texts(part: pd.DataFrame) -> Iterator[tuple[int, int, bytes]]:
 def _seeds(buckets: int):
     """Per part and bucket, the distinct anchor hashes and whether several documents have each."""
     def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in then_free(batches):
             for part, docs in batch.groupby("_part"):
                 found = [np.unique(anchors(t)[0]) for _, _, t in _texts(docs)]
                 values, count = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
@@ -127,6 +128,7 @@ def _shared_seeds(rows: pd.DataFrame) -> pd.DataFrame:
 def _sorted_runs(buckets: int):
     """A part's suffixes at shared anchors as one front-coded run per bucket."""
     def runs(docs: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        free_memory()
         known = [np.frombuffer(s, np.uint32).astype(np.uint64) + (np.uint64(b) << np.uint64(32))
                  for b, s in zip(shared["bucket"], shared["seeds"])]
         known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
@@ -270,6 +272,7 @@ def _with_spans(spark: SparkSession, docs: DataFrame, finish, added: list[Struct
     repeats = runs.groupBy("bucket").applyInPandas(_merged_repeats, "part int, repeats binary")
 
     def apply(part: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        free_memory()
         spans = _spans(np.frombuffer(b"".join(found["repeats"]), np.int64).reshape(-1, 3))
         rows = _numbered(part).drop(columns="_part")
         return finish(rows, [spans.get(row, []) for row in range(len(rows))])
