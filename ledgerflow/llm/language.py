@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import stored, then_free
+from ledgerflow.llm.storage import free_memory, stored, then_free
 
 UNKNOWN = "und"
 #: Texts judged at a time.
@@ -61,7 +61,7 @@ def _length_class(counts: np.ndarray) -> np.ndarray:
 
 def _typical(counts: np.ndarray) -> np.ndarray:
     """By how many bits each n-gram is more frequent in these texts, all of equal weight, than by chance."""
-    share = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).sum(axis=0) + 8 / BUCKETS
+    share = 1 / np.maximum(counts.sum(axis=1), 1) @ counts + 8 / BUCKETS
     return np.log2(share / share.sum() * BUCKETS).astype(np.float32)
 
 
@@ -133,11 +133,14 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
     knows no language.
     """
     @F.pandas_udf("counts binary, beginning binary, fold int")
-    def packed(texts: pd.Series) -> pd.DataFrame:
-        sums = [crc32(t.encode("utf-8", "replace")) for t in texts]
-        return pd.DataFrame({"counts": [ngram_counts(t).tobytes() for t in texts],
-                             "beginning": [ngram_counts(t[:4 << n % 7]).tobytes() for t, n in zip(texts, sums)],
-                             "fold": [n // 7 % FOLDS for n in sums]})
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in then_free(batches):
+            for at in range(0, len(batch), AT_ONCE):
+                texts = batch.iloc[at:at + AT_ONCE]
+                sums = [crc32(t.encode("utf-8", "replace")) for t in texts]
+                yield pd.DataFrame({"counts": [ngram_counts(t).tobytes() for t in texts],
+                                    "beginning": [ngram_counts(t[:4 << n % 7]).tobytes() for t, n in zip(texts, sums)],
+                                    "fold": [n // 7 % FOLDS for n in sums]})
 
     sample = stored(spark, _sample(docs, per_language).where(F.col("text").rlike(r"\p{L}"))
                     .select("lang", packed("text").alias("packed")).select("lang", "packed.*"), "language-sample")
@@ -158,8 +161,13 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 0.1
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = matrix(rows["counts"])
-        vectors = _unit(np.sqrt(counts) * idf)
+        free_memory()
+        counts = matrix(rows.pop("counts"))
+        floors = _floors(counts, matrix(rows.pop("beginning")), rows["fold"].to_numpy())
+        typical = _typical(counts)
+        vectors = np.sqrt(counts, out=counts)
+        vectors *= idf
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         middle = vectors[:1]
         while len(middle) < min(centroids, len(vectors)):
             middle = np.concatenate([middle, vectors[[(vectors @ middle.T).max(axis=1).argmin()]]])
@@ -167,9 +175,8 @@ def train(spark: SparkSession, docs: DataFrame, per_language: int = 1000, centro
             nearest = (vectors @ middle.T).argmax(axis=1)
             middle = _unit(np.stack([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else middle[k]
                                      for k in range(len(middle))]))
-        floors = _floors(counts, matrix(rows["beginning"]), rows["fold"].to_numpy())
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [m.astype(np.float32).tobytes() for m in middle],
-                             "typical": _typical(counts).tobytes(), "floors": floors.tobytes()})
+                             "typical": typical.tobytes(), "floors": floors.tobytes()})
 
     rows = sorted(sample.groupBy("lang").applyInPandas(
         cluster, "lang string, centroid binary, typical binary, floors binary").collect())
