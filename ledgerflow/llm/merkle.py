@@ -19,10 +19,13 @@ from hashlib import blake2b
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_hexdigest
 
+from ledgerflow.llm.storage import free_memory
+
 _PARAGRAPHS = re.compile(r"[^\n.]{0,80}[^\n. ]*[.]*(?:\n+| *)").findall
 #: One paragraph in so many ends a section.
 SECTION = 16
@@ -112,18 +115,21 @@ def edits(one: str, other: str) -> list[Edit]:
 
 def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
     """Adds the fingerprint of a text column; a NULL text counts as empty."""
-    @F.pandas_udf("string")
-    def tree(texts: pd.Series) -> pd.Series:
-        return texts.map(fingerprint)
+    @F.arrow_udf("string")
+    def tree(texts: pa.Array) -> pa.Array:
+        free_memory()  # what the batch before took
+        return pa.array([fingerprint(t.as_py()) for t in texts], pa.string())  # one text at a time in memory
 
     return docs.withColumn(into, tree(F.coalesce(text, F.lit(""))))
 
 
 def with_likeness(docs: DataFrame, one: str, other: str, into: str) -> DataFrame:
     """Adds the likeness of two fingerprint columns; NULL where either is."""
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([None if a is None or b is None else likeness(a, b) for a, b in zip(left, right)], dtype="float64")
+    @F.arrow_udf("double")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        free_memory()
+        pairs = ((a.as_py(), b.as_py()) for a, b in zip(left, right))
+        return pa.array([None if a is None or b is None else likeness(a, b) for a, b in pairs], pa.float64())
 
     return docs.withColumn(into, compare(one, other))
 
