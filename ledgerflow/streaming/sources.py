@@ -1,10 +1,14 @@
 """Streaming sources: export files landing in a folder.
 
-Lines land as Parquet files under ``<landing>/<ledger>/export_id=<id>/``,
-each export's lines together in one file, and export records (rows of
-``budget_exports``) under ``<landing>/exports/``.  The file source picks
-files up oldest first, at most ``max_files`` per micro-batch, so a batch
-always holds whole exports.
+Lines land as Parquet files under ``<landing>/<ledger>/``, each export's lines
+together in one file, and export records (rows of ``budget_exports``) under
+``<landing>/exports/``.  The export id is a column of the files or the name of
+a folder, ``export_id=<id>``.  The file source picks files up oldest first and
+whole, so a batch always holds whole exports.
+
+A micro-batch takes files up to ``BATCH_BYTES``, however many they are: every
+batch has a fixed cost, and exports are many and small.  ``max_files`` limits
+their number instead.
 """
 
 from __future__ import annotations
@@ -39,9 +43,18 @@ EXPORT_SCHEMA = T.StructType([
 
 #: Files are read however old they are; by default one dated a week before the newest is skipped.
 ANY_AGE = "36500d"
+#: Bytes of files that a micro-batch takes from each folder; a larger file is a batch by itself.
+BATCH_BYTES = 1 << 30
+
+
+def _files(spark: SparkSession, folder: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """The files of a folder as a stream; the folder is created if nothing has landed in it yet."""
+    hadoop.mkdirs(spark, folder)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).option("maxFileAge", ANY_AGE).parquet(folder)
 
 
-def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: int = 16) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: int | None = None) -> DataFrame:
     """Raw lines of both ledgers as one stream, with a ``ledger`` column.
 
     A ledger folder that nothing has landed in yet is created empty, so the
@@ -49,9 +62,7 @@ def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: i
     """
     frames = []
     for ledger in ledgers:
-        hadoop.mkdirs(spark, join(landing, ledger))
-        s = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
-             .option("maxFileAge", ANY_AGE).parquet(join(landing, ledger)))
+        s = _files(spark, join(landing, ledger), LINE_SCHEMA, max_files)
         frames.append(s.select(F.lit(ledger).alias("ledger"), "export_id", "funding_source",
                                "item", "amount", "extra"))
     out = frames[0]
@@ -60,8 +71,6 @@ def line_stream(spark: SparkSession, landing: str, ledgers=LEDGERS, max_files: i
     return out
 
 
-def export_stream(spark: SparkSession, landing: str, max_files: int = 16) -> DataFrame:
+def export_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Export records as a stream."""
-    hadoop.mkdirs(spark, join(landing, "exports"))
-    return (spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", max_files)
-            .option("maxFileAge", ANY_AGE).parquet(join(landing, "exports")))
+    return _files(spark, join(landing, "exports"), EXPORT_SCHEMA, max_files)

@@ -143,3 +143,20 @@ def test_old_files_and_exports_split_over_batches(spark, folders):
     start()
     totals = {(r.ledger, r.funding_source): r.total for r in jobs.read_source_totals(spark, folders["out"]).collect()}
     assert totals[("revenue", "001 - A")] == Decimal("1007.00")
+
+
+def land_many(spark, folder, n=40):
+    rows = [(f"00{i % 3} - A", "x", "1,00", None, i) for i in range(n)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.partitionBy("export_id").parquet(os.path.join(folder, "revenue"))
+
+
+def batches(checkpoint):
+    return [name for name in os.listdir(os.path.join(checkpoint, "commits")) if not name.startswith(".")]
+
+
+def test_many_small_files_make_one_batch(spark, folders):
+    """Batches are cut by bytes, so 40 landed exports cost one batch."""
+    land_many(spark, folders["landing"])
+    run(jobs.start_bronze_ingest(line_stream(spark, folders["landing"]), folders["out"], folders["checkpoint"]))
+    assert batches(folders["checkpoint"]) == ["0"]
+    assert spark.read.parquet(folders["out"]).count() == 40
