@@ -160,3 +160,14 @@ def test_many_small_files_make_one_batch(spark, folders):
     run(jobs.start_bronze_ingest(line_stream(spark, folders["landing"]), folders["out"], folders["checkpoint"]))
     assert batches(folders["checkpoint"]) == ["0"]
     assert spark.read.parquet(folders["out"]).count() == 40
+
+
+def test_arrivals_of_many_exports_make_one_batch(spark, folders):
+    land_many(spark, folders["landing"])
+    rows = [export_row(i, "revenue", "2024-03-01 10:00:00", "2024-03-01 11:00:00") for i in range(40)]
+    spark.createDataFrame(rows, EXPORT_SCHEMA).repartition(40).write.parquet(os.path.join(folders["landing"], "exports"))
+    run(jobs.start_daily_arrivals(export_stream(spark, folders["landing"]), line_stream(spark, folders["landing"]),
+                                  folders["out"], folders["checkpoint"]))
+    assert batches(folders["checkpoint"]) == ["0"]
+    day, = jobs.read_latest(spark, folders["out"], jobs.ARRIVALS_SCHEMA).collect()
+    assert (day.exports, day.lines) == (40, 40)
