@@ -171,3 +171,14 @@ def test_arrivals_of_many_exports_make_one_batch(spark, folders):
     assert batches(folders["checkpoint"]) == ["0"]
     day, = jobs.read_latest(spark, folders["out"], jobs.ARRIVALS_SCHEMA).collect()
     assert (day.exports, day.lines) == (40, 40)
+
+
+def test_on_time_totals_of_many_exports_make_one_batch(spark, folders):
+    land_many(spark, folders["landing"])
+    rows = [export_row(i, "revenue", "2024-03-01 10:00:00", f"2024-03-0{1 + i % 5} 11:00:00") for i in range(40)]
+    spark.createDataFrame(rows, EXPORT_SCHEMA).repartition(40).write.parquet(os.path.join(folders["landing"], "exports"))
+    run(jobs.start_on_time_totals(export_stream(spark, folders["landing"]), line_stream(spark, folders["landing"]),
+                                  folders["out"], folders["checkpoint"]))
+    assert batches(folders["checkpoint"]) == ["0"]
+    day, = jobs.read_latest(spark, folders["out"], jobs.ON_TIME_SCHEMA).collect()
+    assert (day.on_time_exports, day.late_exports, day.lines, day.total) == (24, 16, 24, 24)
