@@ -7,9 +7,9 @@ output exactly-once.
 
 * :func:`start_bronze_ingest` appends bronze rows to a Parquet sink.
 * :func:`start_source_totals` keeps per-source totals over silver rows.  The
-  stream remembers the rows it has seen, so a line repeated in a later file of
-  its export counts once; each batch's per-source sums are folded into the
-  totals of the batch before it and published under its batch id.
+  rows of each batch are stored under its id, so a line repeated in a later
+  file of its export counts once; each batch's per-source sums are folded into
+  the totals of the batch before it and published under its batch id.
 * :func:`start_daily_arrivals` counts exports and lines per ledger and
   arrival day, a tumbling one-day window on ``received_at``.
 * :func:`start_on_time_totals` totals each export day, counting files that
@@ -54,18 +54,38 @@ def start_bronze_ingest(lines: DataFrame, sink: str, checkpoint: str,
 TOTALS_SCHEMA = "ledger string, funding_source string, amount_sum decimal(38,2), amounts bigint"
 
 
+def _uncounted(rows: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The batch's silver rows that no earlier batch held.
+
+    Rows and export ids are stored per batch.  Only those earlier batches are
+    read again that hold lines of the same exports, usually none.
+    """
+    spark = rows.sparkSession
+    stored, ids = join(out, "rows"), join(out, "exports")
+    rows.write.mode("overwrite").parquet(join(stored, f"batch_id={batch_id}"))
+    rows = spark.read.schema(rows.schema).parquet(join(stored, f"batch_id={batch_id}"))
+    rows.select("ledger", "export_id").distinct().write.mode("overwrite").parquet(join(ids, f"batch_id={batch_id}"))
+    known = spark.read.schema("ledger string, export_id long, batch_id long").parquet(ids)
+    mine = known.where(F.col("batch_id") == batch_id).drop("batch_id")
+    shared = known.where(F.col("batch_id") < batch_id).join(mine, ["ledger", "export_id"], "left_semi")
+    earlier = [join(stored, f"batch_id={r.batch_id}") for r in shared.select("batch_id").distinct().collect()]
+    if not earlier:
+        return rows
+    return rows.subtract(spark.read.schema(rows.schema).parquet(*earlier))
+
+
 def start_source_totals(lines: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Per-source totals over silver rows, republished after each batch.
 
-    The state holds one key per distinct bronze row, spread over the shuffle
-    partitions; keep it in RocksDB when it outgrows the executors' memory.
+    What the stream has to remember, the rows counted so far, lies in files
+    under ``out`` and takes no memory.
     """
     totals = join(out, "totals")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = (silver_rows(batch).groupBy("ledger", "funding_source")
+        fresh = (_uncounted(silver_rows(batch), out, batch_id).groupBy("ledger", "funding_source")
                  .agg(F.sum("amount").cast("decimal(38,2)").alias("amount_sum"),
                       F.count("amount").alias("amounts")))
         prev = (spark.read.schema(TOTALS_SCHEMA).parquet(join(totals, f"batch_id={batch_id - 1}"))
@@ -75,7 +95,7 @@ def start_source_totals(lines: DataFrame, out: str, checkpoint: str,
                        F.sum("amounts").alias("amounts")))
         merged.write.mode("overwrite").parquet(join(totals, f"batch_id={batch_id}"))
 
-    writer = bronze_rows(lines).dropDuplicates().writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = bronze_rows(lines).writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

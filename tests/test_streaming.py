@@ -182,3 +182,12 @@ def test_on_time_totals_of_many_exports_make_one_batch(spark, folders):
     assert batches(folders["checkpoint"]) == ["0"]
     day, = jobs.read_latest(spark, folders["out"], jobs.ON_TIME_SCHEMA).collect()
     assert (day.on_time_exports, day.late_exports, day.lines, day.total) == (24, 16, 24, 24)
+
+
+def test_source_totals_keep_no_rows_in_memory(spark, folders):
+    land_many(spark, folders["landing"])
+    query = jobs.start_source_totals(line_stream(spark, folders["landing"]), folders["out"], folders["checkpoint"])
+    run(query)
+    assert batches(folders["checkpoint"]) == ["0"]
+    assert not query.lastProgress["stateOperators"]
+    assert sum(r.total for r in jobs.read_source_totals(spark, folders["out"]).collect()) == 40
