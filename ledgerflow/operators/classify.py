@@ -41,10 +41,12 @@ def with_tokens(df: DataFrame) -> DataFrame:
     Items read ``<classification> - <name> - <unit>``.  The whole folded
     item, each part, and the first and last part together are tokens, so
     a seen item votes with its full text and an unseen one still votes
-    through its parts.
+    through its parts.  The folded item and its parts are columns of their
+    own, since each is used several times and costly to work out.
     """
-    item = folded_text("item")
-    parts = F.filter(F.split(F.coalesce(item, F.lit("")), "\\s*-\\s*"), lambda w: F.length(w) > 0)
+    item, parts = F.col("_item"), F.col("_parts")
+    df = df.withColumn("_item", folded_text("item")).withColumn(
+        "_parts", F.filter(F.split(F.coalesce(item, F.lit("")), "\\s*-\\s*"), lambda w: F.length(w) > 0))
     first, last = F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(-1))
     part_tokens = F.transform(parts, lambda p, i: F.concat(F.lit("part"), i.cast("string"), F.lit(":"), p))
     magnitude = F.when(F.col("amount").isNull(), F.lit("amount:none")).otherwise(
@@ -57,7 +59,7 @@ def with_tokens(df: DataFrame) -> DataFrame:
         F.concat(F.lit("first+last:"), first, F.lit("|"), last),
         F.concat(F.lit("ledger:"), F.col("ledger")),
         magnitude))
-    return df.withColumn("tokens", F.concat(singles, part_tokens))
+    return df.withColumn("tokens", F.concat(singles, part_tokens)).drop("_item", "_parts")
 
 
 def category_pipeline(smoothing: float = 0.5) -> Pipeline:

@@ -47,3 +47,11 @@ def test_forecast_run_rate(spark):
         "revenue", 2024, "A", Decimal("200.00"), 2)
     assert abs(float(row.forecast) - rate * 366) < 0.01
     assert str(row.latest_as_of) == "2024-02-28"
+
+
+def test_items_are_folded_once(spark):
+    """Folding an item is costly, so the plan holds it once although several tokens use it."""
+    from ledgerflow.operators.classify import ACCENTED, with_tokens
+    lines = spark.createDataFrame([("expense", "3.1 - Água - Obras", 5.0)], "ledger string, item string, amount double")
+    plan = with_tokens(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(ACCENTED) == 1
