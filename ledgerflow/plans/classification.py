@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.ledgers import TOTAL_TYPE
 from ledgerflow.operators.sequence import with_position
 from ledgerflow.plans.layers import LAYERS_CTE, silver
+from ledgerflow.session import scratch_dir
 
 
 def classification(item: str) -> Column:
@@ -39,14 +40,18 @@ def unusual_amounts(spark: SparkSession, root: str) -> DataFrame:
     The fence is the usual one for outliers, one and a half times the middle
     half of the amounts above it, on a logarithmic scale, since amounts grow by
     factors.  Equal amounts of a code are counted together and then ranked in
-    slices, so a code may hold any share of the lines.
+    slices, so a code may hold any share of the lines.  The lines are worked out
+    once and stored, since the fences and the result both need them.
     """
     lines = (silver(spark, root).withColumn("code", classification("item"))
              .where(F.col("code").isNotNull() & (F.col("amount") > 0))
              .withColumn("_group", F.concat_ws(":", "ledger", "code")))
+    path = scratch_dir(spark, "classified")
+    lines.write.parquet(path)
+    lines = spark.read.schema(lines.schema).parquet(path)
     amounts = lines.groupBy("_group", "amount").agg(F.count("*").alias("n"))
     ranked = with_position(amounts, "_group", [F.col("amount")], "n")
-    sizes = amounts.groupBy("_group").agg(F.sum("n").alias("size"))
+    sizes = ranked.groupBy("_group").agg(F.sum("n").alias("size"))
 
     def quartile(i: int) -> Column:
         return F.min(F.when(F.col("running") * 4 >= F.col("size") * i, F.col("amount"))).cast("double").alias(f"_q{i}")

@@ -36,3 +36,10 @@ def test_latest_export_is_an_aggregate(spark, small_root):
     text = plan(exports.latest_export_per_entity(spark, small_root))
     assert "Window" not in text
     assert "partial_max" in text
+
+
+def test_unusual_amounts_work_out_silver_once(spark, small_root):
+    """Fences and result read the stored lines instead of the ledgers."""
+    from ledgerflow.plans.classification import unusual_amounts
+    files = unusual_amounts(spark, small_root).inputFiles()
+    assert files and not any("_lines.parquet" in name for name in files)
