@@ -15,9 +15,11 @@ output exactly-once.
 * :func:`start_on_time_totals` totals each export day, counting files that
   land more than two days after the day ends apart as late.
 
-The last two keep one small state row per export, filled by its record and by
-its lines in whichever order they land, and publish the complete table after
-each batch.
+The last two keep one small row per export, filled by its record and by its
+lines in whichever order they land, and publish the complete table after each
+batch.  These rows lie in files under the output, rewritten by each batch, so
+that a batch costs as much as its data and not as many state stores as the
+session has shuffle partitions.
 """
 
 from __future__ import annotations
@@ -106,24 +108,46 @@ def read_source_totals(spark: SparkSession, out: str) -> DataFrame:
                          F.when(F.col("amounts") > 0, F.col("amount_sum")).cast(TOTAL_TYPE).alias("total"))
 
 
-def _per_export(exports: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per export: its record's dates and how much its lines hold, whichever landed so far."""
+PER_EXPORT_SCHEMA = ("ledger string, export_id bigint, exported_at timestamp_ntz, received_at timestamp_ntz, "
+                     "n bigint, v decimal(38,2)")
+
+
+def _export_parts(exports: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each record and each line adds to the row of its export."""
+    no_time, no_amount = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("decimal(38,2)")
     records = exports.select("ledger", "export_id", "exported_at", "received_at",
-                             F.lit(0).cast("long").alias("n"), F.lit(None).cast("decimal(18,2)").alias("v"))
-    no_time = F.lit(None).cast("timestamp_ntz")
+                             F.lit(0).cast("long").alias("n"), no_amount.alias("v"))
     counted = lines.select("ledger", "export_id", no_time.alias("exported_at"), no_time.alias("received_at"),
-                           F.lit(1).cast("long").alias("n"), parse_amount("amount").alias("v"))
-    return records.unionByName(counted).groupBy("ledger", "export_id").agg(
+                           F.lit(1).cast("long").alias("n"), parse_amount("amount").cast("decimal(38,2)").alias("v"))
+    return records.unionByName(counted)
+
+
+def _per_export(parts: DataFrame) -> DataFrame:
+    """One row per export: its record's dates and how much its lines hold, whichever landed so far."""
+    return parts.groupBy("ledger", "export_id").agg(
         F.max("exported_at").alias("exported_at"), F.max("received_at").alias("received_at"),
-        F.sum("n").alias("n"), F.sum("v").alias("v"))
+        F.sum("n").alias("n"), F.sum("v").cast("decimal(38,2)").alias("v"))
 
 
-def _publish_complete(df: DataFrame, summarise, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        summarise(batch).write.mode("overwrite").parquet(join(out, f"batch_id={batch_id}"))
+def _publish_complete(parts: DataFrame, summarise, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Fold each batch into the exports known before it and publish their summary, both under its batch id."""
+    known, written = join(out, "exports"), set()
 
-    writer = (df.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder = join(known, f"batch_id={batch_id}")
+        if batch_id:
+            earlier = spark.read.schema(PER_EXPORT_SCHEMA).parquet(join(known, f"batch_id={batch_id - 1}"))
+            batch = batch.unionByName(earlier)
+        _per_export(batch).write.mode("overwrite").parquet(folder)
+        written.add(batch_id)
+        found = spark.read.schema(PER_EXPORT_SCHEMA).parquet(folder)
+        summarise(found).write.mode("overwrite").parquet(join(out, f"batch_id={batch_id}"))
+        if batch_id - 2 in written:  # a replay of this batch needs the one before it, and none earlier
+            hadoop.delete_own(spark, join(known, f"batch_id={batch_id - 2}"))
+            written.remove(batch_id - 2)
+
+    writer = parts.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -144,7 +168,7 @@ def start_daily_arrivals(exports: DataFrame, lines: DataFrame, out: str, checkpo
         return (found.where(F.col("received_at").isNotNull()).groupBy("ledger", day.alias("window_start"))
                 .agg(F.count("*").alias("exports"), F.sum("n").alias("lines")))
 
-    return _publish_complete(_per_export(exports, lines), by_day, out, checkpoint, available_now)
+    return _publish_complete(_export_parts(exports, lines), by_day, out, checkpoint, available_now)
 
 
 def start_on_time_totals(exports: DataFrame, lines: DataFrame, out: str, checkpoint: str,
@@ -166,4 +190,4 @@ def start_on_time_totals(exports: DataFrame, lines: DataFrame, out: str, checkpo
             F.coalesce(F.sum(F.when(~F.col("late"), F.col("n"))), F.lit(0)).cast("long").alias("lines"),
             F.sum(F.when(~F.col("late"), F.col("v"))).cast(TOTAL_TYPE).alias("total"))
 
-    return _publish_complete(_per_export(exports, lines), by_day, out, checkpoint, available_now)
+    return _publish_complete(_export_parts(exports, lines), by_day, out, checkpoint, available_now)

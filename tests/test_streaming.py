@@ -191,3 +191,21 @@ def test_source_totals_keep_no_rows_in_memory(spark, folders):
     assert batches(folders["checkpoint"]) == ["0"]
     assert not query.lastProgress["stateOperators"]
     assert sum(r.total for r in jobs.read_source_totals(spark, folders["out"]).collect()) == 40
+
+
+@pytest.mark.parametrize("start, schema", [(jobs.start_daily_arrivals, jobs.ARRIVALS_SCHEMA),
+                                           (jobs.start_on_time_totals, jobs.ON_TIME_SCHEMA)],
+                         ids=["arrivals", "on_time"])
+def test_exports_are_kept_in_files_not_state_stores(spark, folders, start, schema):
+    """Records and lines of the same exports land in several batches and meet in the rows kept between them."""
+    land_many(spark, folders["landing"])
+    rows = [export_row(i, "revenue", "2024-03-01 10:00:00", "2024-03-01 11:00:00") for i in range(40)]
+    for part in range(3):
+        (spark.createDataFrame(rows[part::3], EXPORT_SCHEMA).coalesce(1).write.mode("append")
+         .parquet(os.path.join(folders["landing"], "exports")))
+        query = start(export_stream(spark, folders["landing"]), line_stream(spark, folders["landing"], max_files=20),
+                      folders["out"], folders["checkpoint"])
+        run(query)
+        assert not query.lastProgress["stateOperators"]
+    found = jobs.read_latest(spark, folders["out"], schema).collect()
+    assert [(r[2], r.lines) for r in found] == [(40, 40)]
