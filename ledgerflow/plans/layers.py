@@ -10,18 +10,18 @@ the next one reads it back, as a daily refresh does.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import parse_amount
 from ledgerflow.functions.text import clean_text
 
 from ledgerflow.ledgers import LEDGERS, spec
 from ledgerflow.operators.cleaning import bronze_rows, silver_rows
 from ledgerflow.operators.totals import gold_totals, sort_totals
 from ledgerflow.plans.quarantine_tables import write_quarantine
-from ledgerflow.session import join, scratch_dir
+from ledgerflow.session import join, scratch_dir, side_by_side
 from ledgerflow.sources import hadoop
 from ledgerflow.sources.csv_exports import LINES_SCHEMA, UnfitFiles, file_lines, require_fit
 from ledgerflow.sources.landing import read_all_lines, read_table, table_path
@@ -66,17 +66,18 @@ def run_bronze_layer(spark: SparkSession, root: str, output: str,
             raise FileNotFoundError(f"{ledger} input not found: {path}")
     if quarantine:
         write_quarantine(spark, root, output)
-    counts = {}
-    for ledger in LEDGERS:
+
+    def write(ledger: str) -> dict[str, int]:
         lines = without_withdrawn(spark, output, read_all_lines(spark, root, [ledger]))
+        rows = bronze_rows(lines.withColumn("_given", clean_text("amount").isNotNull()), "_given")
         obs = Observation(f"bronze_{ledger}")
-        observed = lines.observe(obs, F.count(F.lit(1)).alias("lines"),
-                                 F.count_if(clean_text("amount").isNotNull()
-                                            & parse_amount("amount").isNull()).alias("rejected_amounts"))
-        write_layer(bronze_rows(observed), output, "bronze", ledger)
-        counts[ledger] = dict(obs.get)
-        log.info("bronze %s: %s", ledger, counts[ledger])
-    return counts
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("lines"),
+                                F.count_if(F.col("_given") & F.col("amount").isNull()).alias("rejected_amounts"))
+        write_layer(observed.drop("_given"), output, "bronze", ledger)
+        log.info("bronze %s: %s", ledger, obs.get)
+        return dict(obs.get)
+
+    return dict(zip(LEDGERS, side_by_side(spark, (partial(write, ledger) for ledger in LEDGERS))))
 
 
 def run_bronze_from_files(spark: SparkSession, files: DataFrame, output: str,
@@ -105,15 +106,14 @@ def run_bronze_from_files(spark: SparkSession, files: DataFrame, output: str,
 
 def run_silver_layer(spark: SparkSession, output: str) -> None:
     """Stored bronze to one silver table per ledger."""
-    for ledger in LEDGERS:
-        write_layer(silver_rows(read_layer(spark, output, "bronze", ledger)),
-                    output, "silver", ledger)
+    side_by_side(spark, (partial(write_layer, silver_rows(read_layer(spark, output, "bronze", ledger)), output, "silver", ledger)
+                         for ledger in LEDGERS))
 
 
 def run_gold_layer(spark: SparkSession, output: str) -> DataFrame:
     """Stored silver to gold tables and one ordered CSV report per ledger; returns the ordered totals."""
-    for ledger in LEDGERS:
-        write_layer(gold_totals(read_layer(spark, output, "silver", ledger)), output, "gold", ledger)
+    side_by_side(spark, (partial(write_layer, gold_totals(read_layer(spark, output, "silver", ledger)), output, "gold", ledger)
+                         for ledger in LEDGERS))
     ordered = sort_totals(read_layers(spark, output, "gold", LEDGERS))
     for ledger in LEDGERS:
         write_report_csv(spark, ordered.where(F.col("ledger") == ledger), gold_folder(output), ledger)

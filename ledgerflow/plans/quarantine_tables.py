@@ -16,6 +16,8 @@ Each table is rewritten whole on every run.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ledgerflow.functions.text import clean_text
 from ledgerflow.operators import exports as ex
 from ledgerflow.operators.catalog import with_catalog
 from ledgerflow.functions.amounts import parse_amount
-from ledgerflow.session import join
+from ledgerflow.session import join, side_by_side
 from ledgerflow.sources.landing import read_all_lines, read_catalog, read_exports
 
 LINE_REASONS = ("amount_rejects", "unknown_sources")
@@ -58,10 +60,11 @@ def write_quarantine(spark: SparkSession, root: str, output: str, lines: DataFra
     raw lines under ``root`` when they were delivered another way.
     """
     lines = read_all_lines(spark, root) if lines is None else lines
-    (held_lines(lines, read_catalog(spark, root)).write.mode("overwrite").partitionBy("reason")
-     .option("compression", "zstd").parquet(quarantine_path(output, "lines")))
-    (ex.line_count_mismatch(read_exports(spark, root), lines).write.mode("overwrite")
-     .parquet(quarantine_path(output, "line_count_mismatch")))
+    held = (held_lines(lines, read_catalog(spark, root)).write.mode("overwrite").partitionBy("reason")
+            .option("compression", "zstd"))
+    short = ex.line_count_mismatch(read_exports(spark, root), lines).write.mode("overwrite")
+    side_by_side(spark, [partial(held.parquet, quarantine_path(output, "lines")),
+                         partial(short.parquet, quarantine_path(output, "line_count_mismatch"))])
 
 
 def read_quarantine(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import threading
 
 import pytest
 
-from ledgerflow.plans import snapshots
+from ledgerflow.plans import layers, snapshots
 from ledgerflow.session import scratch_dir, side_by_side
 
 
@@ -19,6 +19,16 @@ def test_first_failure_is_raised_after_all_have_ended(spark):
     assert ended == [3]
 
 
+
+def test_both_silver_tables_are_written_at_once(spark, small_root, monkeypatch):
+    output = scratch_dir(spark, "silver-test")
+    layers.run_bronze_layer(spark, small_root, output)
+    both, write = threading.Barrier(2, timeout=60), layers.write_layer
+    monkeypatch.setattr(layers, "write_layer", lambda *a: (both.wait(), write(*a)))
+    layers.run_silver_layer(spark, output)
+    assert all(layers.read_layer(spark, output, "silver", ledger).count() for ledger in layers.LEDGERS)
+
+
 def test_stored_tables_are_checked_at_once(spark):
     both = threading.Barrier(2, timeout=60)
 
