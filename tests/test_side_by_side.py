@@ -38,3 +38,11 @@ def test_stored_tables_are_checked_at_once(spark):
 
     found = snapshots._fingerprints(spark, {"a": lambda: read(3), "b": lambda: read(5)}).collect()
     assert [(r.table_name, r.row_count) for r in found] == [("a", 3), ("b", 5)]
+
+
+def test_all_tables_are_copied_at_once(spark, monkeypatch):
+    every = threading.Barrier(len(snapshots.SNAPSHOT_TABLES), timeout=60)
+    monkeypatch.setattr(snapshots, "read_layer", lambda *a, **b: (every.wait(), spark.range(4))[1])
+    backups = scratch_dir(spark, "backup-test")
+    snapshots.backup_tables(spark, "unused", backups, "one")
+    assert {r.row_count for r in snapshots.read_manifest(spark, backups, "one").collect()} == {4}
