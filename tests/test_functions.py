@@ -66,6 +66,17 @@ def test_source_code_key(spark):
                                                           None, "7", "100"]
 
 
+def test_padded_and_zero_source_codes(spark):
+    values = [" \t 00100", "\x001 ", "\xa0 08", "0", "00a", "a1", "", "\n7", "12\n3", "-1"]
+    assert one_column(spark, values, source_code_key) == ["100", "1", "8", "0", "0", None, None, "7", "12", None]
+
+
+def test_amount_text_is_rewritten_once(spark):
+    """The separators are most of the cost of reading an amount."""
+    plan = spark.createDataFrame([], "a string").select(parse_amount("a").alias("n"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("translate(") == 1
+
+
 def test_revenue_header(spark):
     values = ["Arrecadado até 02/02/2024", "Arrecadado até 31/02/2024", "Arrecadado ate 02/02/2024",
               " Arrecadado até 29/02/2024 ", "arrecadado até 02/02/2024", "Liquidado", None]
