validate_backups: stored silver is shuffled before copies are looked for

Symptom: writing the silver tables spills to disk, in the tasks that read bronze and again after the shuffle.
Evidence: on 6.0 million lines (61 MB; 6 cores, 1000 MB heap, Spark's event log) validate_backups spilled 346 MB, all of it in the silver distinct; its map-side aggregation held nearly every row read, as only about 5% are copies.
Fix: stored bronze rows are shuffled at once, and copies are found by sorting each partition; plans that start from raw lines keep the aggregation.
Effect: at 1 GB of input CPU 2011 -> 1754 s, shuffle 2.91 -> 2.72 GB, spill 0.78 -> 0.00 GB, read 4.50 -> 4.37 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 885 -> 235 MB; at 6 GB of input CPU 9640 -> 9506 s, shuffle 17.32 -> 16.23 GB, spill 8.86 -> 0.00 GB, read 27.26 -> 26.92 GB, longest task 54 -> 58 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 1841 -> 1877 s, shuffle 2.84 -> 2.73 GB, spill 0.71 -> 0.00 GB, read 4.59 -> 4.39 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 885 -> 235 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import parse_amount, parse_plain_decimal
@@ -82,7 +82,7 @@ def bronze_rows(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
+def silver_rows(bronze: DataFrame, shuffle_first: bool = False) -> DataFrame:
     """Bronze to silver: distinct rows without source, item and amount all NULL.
 
     The distinct is an aggregation on the whole row that also records
@@ -92,9 +92,21 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     filter that Catalyst would move ahead of them.  The distinct hashes whole
     rows, so a funding source that holds a large share of the lines still
     spreads over every shuffle partition.
+
+    ``shuffle_first`` suits stored bronze rows, which need no cleaning again.
+    Hardly any row is repeated, so the map-side part of the aggregation holds
+    nearly all the rows that its task reads, and spills them.  Instead, rows are
+    shuffled at once, and copies are then found next to each other by sorting.
     """
     has_value = (F.col("funding_source").isNotNull() | F.col("item").isNotNull()
                  | F.col("amount").isNotNull())
+    if shuffle_first:
+        # Left to itself, the window would sort the rows before the shuffle too.  An export has one ledger, so
+        # hashing without it still brings copies together; where it is a constant, Spark drops it from the window.
+        shuffled = bronze.where(has_value).repartition("export_id", "amount", "item", "funding_source")
+        copies = Window.partitionBy("export_id", "amount", "item", "funding_source", "ledger").orderBy("export_id")
+        return (shuffled.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+                .select(*SILVER_COLUMNS))
     grouped = bronze.groupBy(*SILVER_COLUMNS).agg(F.max(has_value).alias("_has_value"))
     return grouped.where(F.col("_has_value")).select(*SILVER_COLUMNS)
 

@@ -106,7 +106,8 @@ def run_bronze_from_files(spark: SparkSession, files: DataFrame, output: str,
 
 def run_silver_layer(spark: SparkSession, output: str) -> None:
     """Stored bronze to one silver table per ledger."""
-    side_by_side(spark, (partial(write_layer, silver_rows(read_layer(spark, output, "bronze", ledger)), output, "silver", ledger)
+    side_by_side(spark, (partial(write_layer, silver_rows(read_layer(spark, output, "bronze", ledger), shuffle_first=True),
+                                 output, "silver", ledger)
                          for ledger in LEDGERS))
 
 

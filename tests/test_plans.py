@@ -1,6 +1,14 @@
 """Physical plan properties the jobs rely on to scale."""
 
-from ledgerflow.plans import exports, profiles, reports
+import re
+from collections import Counter
+from decimal import Decimal
+
+import pytest
+
+from ledgerflow.operators.cleaning import silver_rows
+from ledgerflow.plans import exports, layers, profiles, reports
+from ledgerflow.session import scratch_dir
 
 
 def plan(df):
@@ -20,6 +28,28 @@ def test_silver_shuffle_hashes_whole_rows(spark, small_root):
     assert "partial_sum" in text
 
 
+def test_stored_silver_holds_no_rows_before_its_only_shuffle(spark, small_root, monkeypatch):
+    output, written = scratch_dir(spark, "silver-plan"), []
+    layers.run_bronze_layer(spark, small_root, output)
+    monkeypatch.setattr(layers, "write_layer", lambda rows, *place: written.append(plan(rows)))
+    layers.run_silver_layer(spark, output)
+    assert len(written) == 2
+    for text in written:
+        after, before = text.split("Exchange")
+        assert "Sort" in after and not re.search("Aggregate|Sort|Window", before)
+
+
+@pytest.mark.parametrize("shuffle_first", [False, True])
+def test_silver_keeps_one_copy_with_nulls_and_drops_empty_rows(spark, shuffle_first):
+    schema = "ledger string, export_id long, funding_source string, item string, amount decimal(18,2)"
+    one = Decimal("1.00")
+    rows = [("revenue", 1, None, "a", None), ("revenue", 1, "a", None, None), ("revenue", 2, "a", None, None),
+            ("expense", None, None, None, one), ("expense", None, "s", "a", one), ("expense", None, "s", "a", one + one)]
+    empty = [("revenue", 1, None, None, None), ("expense", None, None, None, None)]
+    found = silver_rows(spark.createDataFrame(rows * 3 + empty * 2, schema), shuffle_first).collect()
+    assert Counter(map(tuple, found)) == Counter(rows)
+
+
 def test_top_lines_limit_before_shuffle(spark, small_root):
     text = plan(profiles.largest_lines_per_source(spark, small_root))
     assert "WindowGroupLimit" in text and "Partial" in text
